@@ -63,18 +63,27 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     transaction fields (null unless accepted) to the Kafka columns.
     """
     text = F.col("value").cast("string")
-    parsed = messages.select(
-        "*",
-        F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).alias("_j"),
-        F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC_TOKEN, ":$1null")).alias("_keys"))
+    # Parse once per message. The one-element explode is a plan barrier: it
+    # keeps the optimizer from inlining the parse into every field reference
+    # and pushed-down filter, which would parse each message many times.
+    parse = F.struct(
+        F.from_json(text, _TEXT_SCHEMA, _JSON_OPTIONS).alias("j"),
+        F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC_TOKEN, ":$1null")).alias("keys"))
+    parsed = (messages.select("*", F.explode(F.array(parse)).alias("_p"))
+              .select(*messages.columns, F.col("_p.j").alias("_j"), F.col("_p.keys").alias("_keys")))
     j = F.col("_j")
-    price_text = j["productPrice"]
-    qty_text = j["productQuantity"]
+    converted = F.struct(
+        j["productPrice"].try_cast("double").alias("price"),
+        _number(j["productQuantity"]).alias("qty_num"),
+        parse_instant(j["transactionDate"]).alias("date"))
+    parsed = (parsed.select("*", F.explode(F.array(converted)).alias("_v"))
+              .select("*", F.col("_v.price").alias("_price"), F.col("_v.qty_num").alias("_qty_num"),
+                      F.col("_v.date").alias("_date")))
     date_text = j["transactionDate"]
-    price = price_text.try_cast("double")
-    qty_num = _number(qty_text)
+    price = F.col("_price")
+    qty_num = F.col("_qty_num")
     qty = qty_num.try_cast("int")
-    date = parse_instant(date_text)
+    date = F.col("_date")
 
     trimmed = F.trim(text)
     unknown = F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])))
