@@ -98,3 +98,24 @@ def test_large_copy_groups_are_split(spark, monkeypatch):
         df = df.unionByName(events(spark, [copy]))
     out = R.revenue_history(L.sales_lines(df), buckets=2).orderBy("id").collect()
     assert [r["quantity"] for r in out] == [3 * k for k in range(1, 9)] + [25]
+
+
+def test_fail_mode_names_first_invalid_row(spark):
+    from tillstream.operators.validate import validate_sale_events
+    # Made-up rows for the test: the second arrival has no store.
+    rows = GOLDEN[:1] + [("x", "1", "n", 1.0, 1, None, T0)] + GOLDEN[1:3]
+    df = events(spark, rows)
+    assert [r["reason"] for r in validate_sale_events(df).collect()] == ["missing_store"]
+    with pytest.raises(ValueError, match="offset 1"):
+        validate_sale_events(df, on_invalid="fail")
+    validate_sale_events(events(spark, GOLDEN), on_invalid="fail")
+
+
+def test_encoded_dates_are_utc_whatever_the_session_zone(spark):
+    from tillstream.operators.encode import encode_transactions
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        value = encode_transactions(events(spark, GOLDEN[:1])).collect()[0]["value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert b'"transactionDate":"2024-03-01T10:00:00.000001Z"' in value

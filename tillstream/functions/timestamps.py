@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # six fraction digits.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-# Format written by the producer: UTC, six fraction digits, 'Z'.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Format written by the producer: UTC wall time, six fraction digits, 'Z'.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 # A number of epoch seconds, possibly fractional or in exponent form.
 _EPOCH_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -35,5 +35,5 @@ def parse_instant(text: Column) -> Column:
 
 
 def format_instant(ts: Column) -> Column:
-    """A timestamp as ISO-8601 UTC text ending in 'Z' (session time zone UTC)."""
-    return F.date_format(ts, ISO_INSTANT_FORMAT)
+    """A timestamp as ISO-8601 UTC text ending in 'Z', whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), ISO_INSTANT_FORMAT)

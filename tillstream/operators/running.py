@@ -103,15 +103,11 @@ def running_totals(lines: DataFrame, keys: tuple[str, ...] = (),
 
     few = base.filter(F.col("_n") <= COPY_CHUNK).withColumn(
         "_j", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
-    many = (base.filter(F.col("_n") > COPY_CHUNK)
-            .withColumn("_c", F.explode(F.sequence(
-                F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("bigint"))))
-            .repartition(n_buckets)
-            .withColumn("_j", F.explode(F.sequence(
-                F.col("_c") * COPY_CHUNK + 1,
-                F.least(F.col("_n"), (F.col("_c") + 1) * COPY_CHUNK))))
-            .drop("_c"))
-    expanded = few.unionByName(many)
+    largest = ranged.agg(F.max("_n")).collect()[0][0] or 0
+    if largest <= COPY_CHUNK:
+        expanded = few
+    else:
+        expanded = few.unionByName(_expand_large(base, n_buckets))
 
     extra = [c for c in expanded.columns
              if c not in set(keys) | set(order) and not c.startswith("_")]
@@ -123,6 +119,18 @@ def running_totals(lines: DataFrame, keys: tuple[str, ...] = (),
         *extra)
 
 
+def _expand_large(base: DataFrame, n_buckets: int) -> DataFrame:
+    """Rows of copy groups above COPY_CHUNK, expanded in chunks spread over tasks."""
+    return (base.filter(F.col("_n") > COPY_CHUNK)
+            .withColumn("_c", F.explode(F.sequence(
+                F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("bigint"))))
+            .repartition(n_buckets)
+            .withColumn("_j", F.explode(F.sequence(
+                F.col("_c") * COPY_CHUNK + 1,
+                F.least(F.col("_n"), (F.col("_c") + 1) * COPY_CHUNK))))
+            .drop("_c"))
+
+
 def revenue_history(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """The revenue history: id (arrival position), cumulative revenue and quantity.
 
