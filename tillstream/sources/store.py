@@ -86,6 +86,15 @@ class FolderTables:
                 .collect())
         return rows[0]["c"] if rows and rows[0]["c"] is not None else None
 
+    def batch_state(self, table: str, batch_id: int):
+        """(is ``batch_id`` committed, ledger row of the latest batch before it) in one read."""
+        row = self.ledger(table).agg(
+            F.max(F.when(F.col("batch_id") == batch_id, F.lit(True))).alias("done"),
+            F.max_by(F.struct(*LEDGER_SCHEMA.fieldNames()),
+                     F.when(F.col("batch_id") < batch_id, F.col("batch_id"))).alias("last")
+        ).collect()[0]
+        return bool(row["done"]), row["last"]
+
     def is_committed(self, table: str, batch_id: int) -> bool:
         return self.ledger(table).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
@@ -137,17 +146,22 @@ class FolderTables:
         return data.join(committed, "batch", "left_semi").select(*schema.fieldNames())
 
     def append(self, table: str, batch_id: int, rows: DataFrame, last_id: int | None = None,
-               quantity: int | None = None, amount: str | None = None) -> bool:
-        """Append ``rows`` as batch ``batch_id``; False when already committed."""
-        if self.is_committed(table, batch_id):
+               quantity: int | None = None, amount: str | None = None,
+               checked: bool = False) -> bool:
+        """Append ``rows`` as batch ``batch_id``; False when already committed.
+
+        ``checked`` skips the ledger lookup when the caller has just done it.
+        """
+        if not checked and self.is_committed(table, batch_id):
             return False
         with_retries(lambda: self._write_batch(table, batch_id, rows))
         with_retries(lambda: self._commit(table, batch_id, 0, last_id, quantity, amount))
         return True
 
-    def replace(self, table: str, batch_id: int, snapshot: DataFrame) -> bool:
+    def replace(self, table: str, batch_id: int, snapshot: DataFrame,
+                checked: bool = False) -> bool:
         """Commit ``snapshot`` as the keyed table's new state; False when already committed."""
-        if self.is_committed(table, batch_id):
+        if not checked and self.is_committed(table, batch_id):
             return False
         with_retries(lambda: self._write_batch(table, batch_id, snapshot))
         with_retries(lambda: self._commit(table, batch_id))

@@ -48,11 +48,12 @@ class KeyedTotalsWriter:
         self.tables, self.table, self.key, self.name = tables, table, key, name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.tables.is_committed(self.table, batch_id):
+        done, last = self.tables.batch_state(self.table, batch_id)
+        if done:
             return
         current = self.tables.read(self.table, before=batch_id)
         merged = upsert_totals(current, batch, self.key, name=self.name)
-        self.tables.replace(self.table, batch_id, merged)
+        self.tables.replace(self.table, batch_id, merged, checked=True)
 
 
 class HistoryWriter:
@@ -66,9 +67,9 @@ class HistoryWriter:
         self.tables, self.table = tables, table
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        if self.tables.is_committed(self.table, batch_id):
+        done, last = self.tables.batch_state(self.table, batch_id)
+        if done:
             return
-        last = self.tables.last_commit(self.table, before=batch_id)
         base_id = int(last["last_id"] or 0) if last else 0
         base_q = int(last["quantity"] or 0) if last else 0
         base_a = Decimal(last["amount"]) if last and last["amount"] else Decimal(0)
@@ -80,7 +81,7 @@ class HistoryWriter:
             to_revenue(F.col("amount") + F.lit(str(base_a)).cast(money_type())).alias("revenue"),
             (F.col("quantity") + F.lit(base_q)).cast("bigint").alias("quantity"),
             F.current_timestamp().alias("transaction_time"))
-        self.tables.append(self.table, batch_id, rows,
+        self.tables.append(self.table, batch_id, rows, checked=True,
                            last_id=base_id + int(sums["n"]),
                            quantity=base_q + int(sums["q"] or 0),
                            amount=str(base_a + (sums["a"] or Decimal(0))))
