@@ -2,8 +2,8 @@
 
 A transaction counts only when it names a product and a store and carries a
 quantity and a finite price. Invalid rows are either tagged with a reason
-(so a caller can set them aside) or stop the job, as the original streaming
-job stops on its first bad record.
+(so a caller can set them aside) or stop the job at the first bad record, as
+a fail-fast streaming job does.
 """
 
 from __future__ import annotations
