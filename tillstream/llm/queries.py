@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import html_text, language_model, mixing, pieces, token_counts, top_k, toxicity, warc
+from tillstream.llm import html_text, language_model, mixing, pieces, token_counts, top_k, toxicity, vector_duplicates, warc
 from tillstream.llm.arrow import read_table
 
 
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all embeddings for every twentieth of them."""
     embeddings = read_table(spark, folder, "embeddings")
     return top_k.top_products(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return vector_duplicates.link_vectors(read_table(spark, folder, "embeddings"), least=0.95)
