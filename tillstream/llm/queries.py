@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import html_text, language_model, mixing, pieces, token_counts, top_k, toxicity, vector_duplicates, warc
+from tillstream.llm import html_text, language_model, mixing, ngram_join, pieces, token_counts, top_k, toxicity, vector_duplicates, warc
 from tillstream.llm.arrow import read_table
 
 
@@ -78,3 +78,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return vector_duplicates.link_vectors(read_table(spark, folder, "embeddings"), least=0.95)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 of 100 four-word n-grams."""
+    return ngram_join.link_texts(read_table(spark, folder, "documents"), n=4, percent=85)
