@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     it was taken. Documents without words have nothing to give and leave.
     """
     plan = mixing.mix_sources(docs).select(
-        F.col("doc_id").alias("_mixed"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
+        F.col("doc_id").alias("_mixed"), F.round(F.try_divide("taken", "size")).cast("int").alias("_times")
     ).where("_times > 0")
     return (docs.join(plan, docs["doc_id"] == plan["_mixed"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
