@@ -6,9 +6,9 @@ the candidates. Verification walks through the candidates' ordered sets as
 through a trie: sets with a common beginning share the overlap counted so far,
 and a branch is left as soon as what remains cannot reach the threshold.
 
-Only groups are wanted, not all pairs. Each text is first compared with one
-hub among its candidates, which ties most of a family of copies together with
-one comparison per text. The pairs that may still join two groups are then all
+Only groups are wanted, not all pairs. Each text is first compared with a few
+hubs among its candidates, which ties most of a family of copies together with
+few comparisons per text. The pairs that may still join two groups are then all
 compared, so that no link between groups is lost.
 """
 
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrow import importable, map_batches
@@ -34,8 +34,8 @@ COUNTERS = 1 << 20
 PARTS = 32
 """Pieces in which tasks hand over their counters."""
 
-HUB_ROUNDS = 2
-"""Comparisons of each text with a hub before all remaining pairs are compared."""
+HUBS = (1, 6, 6)
+"""How many hubs each text is compared with, round by round, before all remaining pairs are."""
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,6 +159,13 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                "ngram-links")
 
 
+def _mixed_keys(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts with their groups under the keys that still bring different groups together."""
+    labelled = keyed.join(groups, "id")
+    mixed = labelled.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return reliable_checkpoint(labelled.join(mixed.where("low < high").select("key"), "key"), "ngram-mixed")
+
+
 def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of ``percent`` or more.
@@ -191,9 +198,9 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
 
     single = first.select(F.col("first").alias("id")).join(sizes.select("id", "size").distinct(), "id")
     keyed = (map_batches(texts, prefixes, "id long, keys array<long>").join(single, "id")
-             .select("id", "size", F.posexplode("keys").alias("place", "key")))
+             .select("id", "size", F.explode("keys").alias("key")))
     keyed = reliable_checkpoint(keyed, "ngram-keys")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("texts"), F.min_by("id", F.xxhash64("id")).alias("hub"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts"))
     keyed = reliable_checkpoint(keyed.join(shared.where("texts > 1"), "key"), "ngram-shared")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,32 +214,35 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
     copies = sizes.where("size > 0").join(first, "print").select(F.col("id").alias("a"), F.col("first").alias("b"))
     links = copies.where("a <> b")
     similar = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    keyed = keyed.select("key", "id", "size")
     groups = keyed.select("id", F.col("id").alias("component_id")).distinct()
     tied = None
-    for turn in range(HUB_ROUNDS):
-        # the hub that a text shares most keys with, among texts of other groups
-        labelled = keyed.join(groups, "id")
-        hubs = labelled.groupBy("key").agg(
-            F.min_by(F.struct("id", "size", "component_id"), F.xxhash64(F.lit(turn), "component_id")).alias("hub"))
-        pairs = (labelled.drop("hub").join(hubs, "key")
+    for turn, hubs in enumerate(HUBS):
+        mixed = _mixed_keys(keyed, groups)
+        # the same few texts are hubs of all keys that a family shares
+        chosen = mixed.groupBy("key").agg(F.array(*(
+            F.min_by(F.struct("id", "size", "component_id"), F.xxhash64(F.lit(10 * turn + i), "id"))
+            for i in range(hubs))).alias("hubs")).select("key", F.explode("hubs").alias("hub"))
+        pairs = (mixed.join(chosen, "key")
                  .where((F.col("component_id") != F.col("hub.component_id")) & similar(F.col("size"), F.col("hub.size")))
                  .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b")).count()
-                 .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        found = _verify(pairs, sets, percent)
+                 .withColumn("place", F.row_number().over(
+                     Window.partitionBy("a").orderBy(F.desc("count"), "b"))).where(F.col("place") <= hubs))
+        found = _verify(pairs.select("a", "b"), sets, percent)
         tied = found if tied is None else tied.unionByName(found)
         groups = keyed.select("id").distinct().join(least_reachable(tied), "id", "left").select(
             "id", F.coalesce("component_id", "id").alias("component_id"))
         groups = reliable_checkpoint(groups, "ngram-groups")
-    one = keyed.join(groups, "id").select("key", "id", "size", "place", "component_id")
-    mixed = one.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    one = one.join(mixed.where("low < high").select("key"), "key")
-    other = one.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "place", "component_id")))
-    rest = F.least(F.col("size") - F.col("place"), F.col("size_2") - F.col("place_2"))
-    most = F.least("place", "place_2") + rest
+    one = _mixed_keys(keyed, groups)
+    other = one.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "component_id")))
+    # Of what two similar sets share, only so much can lie behind the longer prefix:
+    # the rest are keys that both have.
+    needed = (F.ceil(percent * (F.col("size") + F.col("size_2")) / (100.0 + percent))
+              - F.ceil(percent * F.greatest("size", "size_2") / 100.0) + 1)
     pairs = one.join(other, "key").where(
         (F.col("component_id") < F.col("component_id_2")) & similar(F.col("size"), F.col("size_2"))
-        & (most * (100 + percent) >= percent * (F.col("size") + F.col("size_2")))
-    ).select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct()
+    ).groupBy(F.col("id").alias("a"), F.col("id_2").alias("b")).agg(
+        F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed").select("a", "b")
     links = links.unionByName(tied).unionByName(_verify(pairs, sets, percent))
     groups = least_reachable(links)
     return sizes.select("id", "size").join(groups, "id", "left").select(
