@@ -14,6 +14,7 @@ compared, so that no link between groups is lost.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ COUNTERS = 1 << 20
 PARTS = 32
 """Pieces in which tasks hand over their counters."""
 
-HUBS = (1, 6, 6)
+HUBS = (1, 8)
 """How many hubs each text is compared with, round by round, before all remaining pairs are."""
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -196,9 +197,10 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()),
                                               "keys": pa.array(keys, pa.list_(pa.int64()))})
 
-    single = first.select(F.col("first").alias("id")).join(sizes.select("id", "size").distinct(), "id")
-    keyed = (map_batches(texts, prefixes, "id long, keys array<long>").join(single, "id")
-             .select("id", "size", F.explode("keys").alias("key")))
+    single = reliable_checkpoint(sizes.where("size > 0").groupBy("print").agg(
+        F.min("id").alias("id"), F.min("size").alias("size")).select("id", "size"), "ngram-single")
+    keyed = (map_batches(texts, prefixes, "id long, keys array<long>").join(single.select("id"), "id")
+             .select("id", F.explode("keys").alias("key")))
     keyed = reliable_checkpoint(keyed, "ngram-keys")
     shared = keyed.groupBy("key").agg(F.count("*").alias("texts"))
     keyed = reliable_checkpoint(keyed.join(shared.where("texts > 1"), "key"), "ngram-shared")
@@ -209,13 +211,19 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
                 "id": pa.array(ids, pa.int64()),
                 "set": pa.array([order(ngram_set(t, n)).tobytes() for t in found], pa.binary())})
 
-    sets = reliable_checkpoint(map_batches(texts.join(keyed.select("id").distinct(), "id"), whole,
-                                           "id long, set binary").dropDuplicates(["id"]), "ngram-sets")
+    candidates = keyed.select("id").distinct()
+    # bucketed by id, so that no comparison has to move all sets again
+    table = f"ngram_sets_{uuid.uuid4().hex}"
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (map_batches(texts.join(candidates, "id"), whole, "id long, set binary").repartition(tasks, "id")
+     .dropDuplicates(["id"]).write.bucketBy(tasks, "id").sortBy("id").saveAsTable(table))
+    sets = spark.table(table)
     copies = sizes.where("size > 0").join(first, "print").select(F.col("id").alias("a"), F.col("first").alias("b"))
     links = copies.where("a <> b")
     similar = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    keyed = keyed.select("key", "id", "size")
-    groups = keyed.select("id", F.col("id").alias("component_id")).distinct()
+    keyed = keyed.select("key", "id")
+    single = reliable_checkpoint(single.join(candidates, "id"), "ngram-candidates")
+    groups = single.withColumn("component_id", F.col("id"))
     tied = None
     for turn, hubs in enumerate(HUBS):
         mixed = _mixed_keys(keyed, groups)
@@ -230,8 +238,8 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
                      Window.partitionBy("a").orderBy(F.desc("count"), "b"))).where(F.col("place") <= hubs))
         found = _verify(pairs.select("a", "b"), sets, percent)
         tied = found if tied is None else tied.unionByName(found)
-        groups = keyed.select("id").distinct().join(least_reachable(tied), "id", "left").select(
-            "id", F.coalesce("component_id", "id").alias("component_id"))
+        groups = single.join(least_reachable(tied), "id", "left").select(
+            "id", "size", F.coalesce("component_id", "id").alias("component_id"))
         groups = reliable_checkpoint(groups, "ngram-groups")
     one = _mixed_keys(keyed, groups)
     other = one.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "component_id")))
@@ -244,6 +252,7 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
     ).groupBy(F.col("id").alias("a"), F.col("id_2").alias("b")).agg(
         F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed").select("a", "b")
     links = links.unionByName(tied).unionByName(_verify(pairs, sets, percent))
+    spark.sql(f"DROP TABLE {table}")
     groups = least_reachable(links)
     return sizes.select("id", "size").join(groups, "id", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
