@@ -14,9 +14,9 @@ def test_upsert_never_updates_the_name():
     assert "transaction_time = NOW()" in sql
 
 
-def test_append_skips_existing_ids_and_ledger_claims_once():
+def test_append_fails_on_taken_ids_and_ledger_claims_once():
     sql = jdbc.append_sql("total_revenue", ["id", "revenue", "quantity"], "stage_t")
-    assert sql.endswith("ON CONFLICT (id) DO NOTHING")
+    assert "ON CONFLICT" not in sql
     claim = jdbc.ledger_insert_sql("p-1", "total_revenue", 3, 10, 42, "12.500000")
     assert "VALUES ('p-1', 'total_revenue', 3, 10, 42, '12.500000')" in claim
     assert claim.endswith("ON CONFLICT DO NOTHING")
@@ -25,6 +25,6 @@ def test_append_skips_existing_ids_and_ledger_claims_once():
 
 def test_tables_have_keys_and_write_time_defaults():
     ddl = "\n".join(jdbc.CREATE_TABLES_SQL)
-    assert "product_id VARCHAR(255) UNIQUE" in ddl and "store_id VARCHAR(255) UNIQUE" in ddl
+    assert "product_id TEXT UNIQUE" in ddl and "store_id TEXT UNIQUE" in ddl
     assert ddl.count("DEFAULT NOW()") == 4
     assert "PRIMARY KEY (pipeline_id, table_name, batch_id)" in ddl

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # six fraction digits.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
-# Format written by the producer: UTC wall time, six fraction digits, 'Z'.
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
 # A number of epoch seconds, possibly fractional or in exponent form.
 _EPOCH_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -36,4 +33,9 @@ def parse_instant(text: Column) -> Column:
 
 def format_instant(ts: Column) -> Column:
     """A timestamp as ISO-8601 UTC text ending in 'Z', whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), ISO_INSTANT_FORMAT)
+    # a timestamp without zone has no clock changes that could shift it
+    micros = F.unix_micros(ts)
+    seconds = (micros.cast("decimal(24,0)") / 1000000).cast("decimal(18,6)")
+    wall = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    return F.concat(F.translate(F.substring(wall, 1, 19), " ", "T"), F.lit("."),
+                    F.lpad(F.pmod(micros, F.lit(1000000)).cast("string"), 6, "0"), F.lit("Z"))

@@ -47,13 +47,15 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
 # number errors (bad_number), not malformed JSON.
 _NON_NUMERIC_TOKEN = r":(\s*)[+-]?(NaN|Infinity)"
 
-_INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+# How a number is written; casts also take suffixes and hexadecimal forms.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _number(text: Column) -> Column:
     """Numeric text as a decimal, or null (NaN and infinities give null)."""
-    return F.coalesce(text.try_cast("decimal(38,9)"),
-                      text.try_cast("double").try_cast("decimal(38,9)"))
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("decimal(38,18)"),
+                                                  text.try_cast("double").try_cast("decimal(38,18)")))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .select(*messages.columns, F.col("_p.j").alias("_j"), F.col("_p.keys").alias("_keys")))
     j = F.col("_j")
     converted = F.struct(
-        j["productPrice"].try_cast("double").alias("price"),
+        F.when(j["productPrice"].rlike(_NUMBER), j["productPrice"].try_cast("double")).alias("price"),
         _number(j["productQuantity"]).alias("qty_num"),
         parse_instant(j["transactionDate"]).alias("date"))
     parsed = (parsed.select("*", F.explode(F.array(converted)).alias("_v"))
@@ -85,14 +87,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     qty = qty_num.try_cast("int")
     date = F.col("_date")
 
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     unknown = F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in TRANSACTION_FIELDS])))
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | j[name].isNull()
     bad_price = price.isNull() | F.isnan(price) | (F.abs(price) == F.lit(float("inf")))
-    bad_qty = qty_num.isNull() | qty.isNull() | (qty_num.cast("decimal(38,0)") < _INT_MIN) \
-        | (qty_num.cast("decimal(38,0)") > _INT_MAX)
+    bad_qty = qty.isNull()  # truncated toward zero first, then out of range
     outcome = (F.when(F.col("value").isNull() | (trimmed == ""), F.lit("not_json"))
                .when(trimmed == "null", F.lit(SKIPPED))
                .when(F.col("_keys").isNull() | j.isNull() | j[_CORRUPT].isNotNull(), F.lit("not_json"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import MONEY_SCALE, line_amount, to_revenue
+from tillstream.functions.money import MONEY_SCALE, line_amount
 from tillstream.functions.ordering import ARCHIVE_ORDER, LINE_ORDER
 from tillstream.operators.validate import is_countable
 
@@ -36,28 +36,26 @@ def sales_lines(sales: DataFrame, order: tuple[str, ...] = ARCHIVE_ORDER,
                     line_amount("productQuantity", "productPrice", scale).alias("amount")))
 
 
+def _given_lines(sales: DataFrame) -> DataFrame:
+    """Counted sales with their revenue as given: quantity times price in double precision."""
+    return sales.filter(is_countable()).select(
+        "kafkaPartition", "kafkaOffset", F.col("productId").alias("product_id"),
+        F.col("productName").alias("product_name"), F.col("storeId").alias("store_id"),
+        F.col("productQuantity").cast("bigint").alias("quantity"),
+        (F.col("productQuantity").cast("double") * F.col("productPrice")).alias("revenue"))
+
+
 def line_totals(sales: DataFrame) -> DataFrame:
     """Per counted sale: its position, line revenue and quantity."""
-    lines = sales_lines(sales)
-    return lines.select(F.col("arrival_partition").alias("kafkaPartition"),
-                        F.col("arrival_offset").alias("kafkaOffset"),
-                        to_revenue("amount").alias("revenue"),
-                        "quantity")
+    return _given_lines(sales).select("kafkaPartition", "kafkaOffset", "revenue", "quantity")
 
 
 def product_lines(sales: DataFrame) -> DataFrame:
     """Per counted sale: product id and name as given, quantity and revenue."""
-    lines = sales_lines(sales)
-    return lines.select(F.col("arrival_partition").alias("kafkaPartition"),
-                        F.col("arrival_offset").alias("kafkaOffset"),
-                        "product_id", "product_name", "quantity",
-                        to_revenue("amount").alias("revenue"))
+    return _given_lines(sales).select("kafkaPartition", "kafkaOffset", "product_id", "product_name",
+                                      "quantity", "revenue")
 
 
 def store_lines(sales: DataFrame) -> DataFrame:
     """Per counted sale: store id as given, quantity and revenue."""
-    lines = sales_lines(sales)
-    return lines.select(F.col("arrival_partition").alias("kafkaPartition"),
-                        F.col("arrival_offset").alias("kafkaOffset"),
-                        "store_id", "quantity",
-                        to_revenue("amount").alias("revenue"))
+    return _given_lines(sales).select("kafkaPartition", "kafkaOffset", "store_id", "quantity", "revenue")

@@ -75,5 +75,6 @@ def reconcile_result_totals(history: DataFrame, products: DataFrame,
             & (F.col("history_quantity") == F.col("store_quantity")))
     r_ok = (~revenue_differs(F.col("history_revenue"), F.col("product_revenue"))
             & ~revenue_differs(F.col("history_revenue"), F.col("store_revenue"))
+            & ~revenue_differs(F.col("product_revenue"), F.col("store_revenue"))
             & F.col("history_revenue").isNotNull())
     return out.select("*", F.coalesce(q_ok & r_ok, F.lit(False)).alias("consistent"))

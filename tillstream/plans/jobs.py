@@ -96,11 +96,18 @@ def run_sales_job(spark: SparkSession, topic_stream: DataFrame, tables: FolderTa
     the revenue history (one appended row per accepted message), product
     totals and store totals (upserted). Rejected messages go to the
     ``quarantine`` folder, or, with ``on_invalid="fail"``, stop the job
-    before the batch that holds one is written.
+    before any result is written. Tables that another checkpoint has filled
+    are refused.
     """
     tables.ensure_tables()
+    for result, table in (("total", "total_revenue"), ("product", "product_sales"), ("store", "store_sales")):
+        if result in results:
+            tables.claim(table, checkpoints)
     parsed = D.parse_messages(topic_stream)
     if on_invalid == "fail":
+        # The messages are checked by a query of their own: within the result queries
+        # the optimizer may drop a row for its nulls before its error is raised.
+        run_to_end(topic_stream, lambda batch, _: D.fail_on_invalid(batch), f"{checkpoints}/validation")
         parsed = _fail_on_reject(parsed)
     elif quarantine:
         _file_sink(parsed.filter(F.col("outcome").isin(*D.REJECT_REASONS))

@@ -28,14 +28,14 @@ CREATE_TABLES_SQL = (
     transaction_time TIMESTAMP WITH TIME ZONE DEFAULT NOW())""",
     """CREATE TABLE IF NOT EXISTS product_sales (
     id BIGSERIAL PRIMARY KEY,
-    product_id VARCHAR(255) UNIQUE,
-    product_name VARCHAR(255),
+    product_id TEXT UNIQUE,
+    product_name TEXT,
     quantity BIGINT,
     revenue DOUBLE PRECISION,
     transaction_time TIMESTAMP WITH TIME ZONE DEFAULT NOW())""",
     """CREATE TABLE IF NOT EXISTS store_sales (
     id BIGSERIAL PRIMARY KEY,
-    store_id VARCHAR(255) UNIQUE,
+    store_id TEXT UNIQUE,
     quantity BIGINT,
     revenue DOUBLE PRECISION,
     transaction_time TIMESTAMP WITH TIME ZONE DEFAULT NOW())""",
@@ -63,11 +63,10 @@ def ledger_insert_sql(pipeline_id: str, table: str, batch_id: int, last_id=None,
             f"{lit(quantity)}, {lit(amount)}) ON CONFLICT DO NOTHING")
 
 
-def append_sql(table: str, columns: list[str], staging: str, key: str = "id") -> str:
-    """Append staged rows; a row whose key exists is not added twice."""
+def append_sql(table: str, columns: list[str], staging: str) -> str:
+    """Append staged rows; the ledger keeps repeats out, so an id that is taken is an error."""
     cols = ", ".join(columns)
-    return (f"INSERT INTO {table} ({cols}) SELECT DISTINCT {cols} FROM {staging} "
-            f"ON CONFLICT ({key}) DO NOTHING")
+    return f"INSERT INTO {table} ({cols}) SELECT DISTINCT {cols} FROM {staging}"
 
 
 def upsert_sql(table: str, key: str, columns: list[str], update: list[str], staging: str) -> str:

@@ -34,13 +34,14 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("last_id", T.LongType()),
     T.StructField("quantity", T.LongType()),
     T.StructField("amount", T.StringType()),
+    T.StructField("pipeline", T.StringType()),
 ])
 
 APPEND_TABLES = {"total_revenue": TOTAL_REVENUE_SCHEMA}
 KEYED_TABLES = {"product_sales": PRODUCT_SALES_SCHEMA, "store_sales": STORE_SALES_SCHEMA}
 
-# Attempts of one commit before the error is raised.
-MAX_ATTEMPTS = 5
+# Attempts of one commit before the error is raised: the first and five retries.
+MAX_ATTEMPTS = 6
 
 
 def with_retries(action, attempts: int = MAX_ATTEMPTS, wait_seconds: float = 0.2):
@@ -56,9 +57,14 @@ def with_retries(action, attempts: int = MAX_ATTEMPTS, wait_seconds: float = 0.2
 
 
 class FolderTables:
-    """Result tables under ``root`` (a folder on shared storage)."""
+    """Result tables under ``root`` (a folder on shared storage).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``pipeline`` names the stream whose batches are committed, since batch
+    numbers start again with every new checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pipeline: str = ""):
+        self.pipeline = pipeline
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -98,13 +104,25 @@ class FolderTables:
     def is_committed(self, table: str, batch_id: int) -> bool:
         return self.ledger(table).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def claim(self, table: str, pipeline: str) -> None:
+        """Commit under ``pipeline`` from now on; an error if ``table`` holds another's batches.
+
+        Batches are known by their numbers, so those of another checkpoint would
+        pass for written and their sales would be lost.
+        """
+        last = self.last_commit(table)
+        if last is not None and last["batch_id"] >= 0 and (last["pipeline"] or "") != pipeline:
+            raise ValueError(f"{table} holds results of the checkpoint {last['pipeline'] or '(unnamed)'}: "
+                             "continue with that one, or start with new tables")
+        self.pipeline = pipeline
+
     def _commit(self, table: str, batch_id: int, rows: int = 0, last_id: int | None = None,
                 quantity: int | None = None, amount: str | None = None) -> None:
         row = self.spark.createDataFrame(
-            [(batch_id, rows, last_id, quantity, amount)],
-            "batch_id bigint, rows bigint, last_id bigint, quantity bigint, amount string")
+            [(batch_id, rows, last_id, quantity, amount, self.pipeline)],
+            "batch_id bigint, rows bigint, last_id bigint, quantity bigint, amount string, pipeline string")
         row.select("batch_id", F.current_timestamp().alias("committed_at"), "rows", "last_id",
-                   "quantity", "amount").coalesce(1) \
+                   "quantity", "amount", "pipeline").coalesce(1) \
             .write.mode("append").parquet(self.ledger_path(table))
 
     # tables
