@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.timestamps import format_instant
 from tillstream.operators import decode
+from tillstream.operators.running import bucket_count, running_totals
 from tillstream.plans.jobs import run_sales_job
 from tillstream.session import new_work_dir
 from tillstream.sources.store import FolderTables, with_retries
@@ -79,3 +80,11 @@ def test_another_checkpoint_is_refused_and_the_same_continues(spark):
     run("first")
     history = tables.read("total_revenue").agg(F.count("*"), F.max("id"), F.max("quantity")).first()
     assert tuple(history) == (7, 7, 14)
+
+
+def test_buckets_follow_the_rows(spark):
+    lines = spark.range(400).selectExpr("timestamp_seconds(id) arrival_time", "0 arrival_partition",
+                                        "id arrival_offset", "1L quantity", "cast(id as decimal(38,6)) amount")
+    assert bucket_count(lines, rows_per_bucket=10) == 40
+    last = [running_totals(lines, buckets=n).agg(F.max("quantity"), F.max("amount")).first() for n in (1, 40)]
+    assert last[0] == last[1] and last[0][0] == 400

@@ -36,14 +36,14 @@ from tillstream.session import reliable_checkpoint
 # Copies expanded by one task at most; larger copy groups are split.
 COPY_CHUNK = 100_000
 
-# Target collapsed rows per bucket when the bucket count is derived.
+# Lines per bucket at most, on average: a bucket is one task's sort.
 ROWS_PER_BUCKET = 2_000_000
 
 
-def _bucket_count(spark, buckets: int | None) -> int:
-    if buckets:
-        return max(1, int(buckets))
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def bucket_count(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets that keep every task busy and no bucket larger than asked for."""
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, tasks, -(-lines.count() // rows_per_bucket))
 
 
 def running_totals(lines: DataFrame, keys: tuple[str, ...] = (),
@@ -61,8 +61,7 @@ def running_totals(lines: DataFrame, keys: tuple[str, ...] = (),
     """
     keys = tuple(keys)
     order = tuple(order)
-    spark = lines.sparkSession
-    n_buckets = _bucket_count(spark, buckets)
+    n_buckets = buckets or bucket_count(lines)
 
     collapsed = (lines.groupBy(*keys, *order)
                  .agg(F.count(F.lit(1)).alias("_n"),
