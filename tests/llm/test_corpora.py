@@ -63,6 +63,26 @@ def vectors(spark):
         data + odd, "vec_id long, embedding array<double>").selectExpr("*", "1 as score", "2 as n_links")
 
 
+def test_similar_sets_share_one_of_their_first_differences():
+    rng, percent, met = np.random.default_rng(3), 80, 0
+    for _ in range(60):
+        hub = np.unique(rng.integers(0, 400, 60).astype(np.uint64))
+        version = np.union1d(hub[rng.random(len(hub)) > 0.12], rng.integers(400, 900, 8).astype(np.uint64))
+        sets = [np.union1d(base[rng.random(len(base)) > rng.uniform(0, 0.1)],
+                           rng.integers(0, 60, rng.integers(0, 4)).astype(np.uint64))
+                for base in (hub, version) for _ in range(12)]
+        found = [ngram_join.differences(s, hub, percent) for s in sets]
+        for i, (linked, keys) in enumerate(found):
+            own = set(sets[i].tolist())
+            assert linked == (100 * len(own & set(hub.tolist())) >= percent * len(own | set(hub.tolist())))
+            for j in range(i):
+                other = set(sets[j].tolist())
+                if 100 * len(own & other) >= percent * len(own | other) and not (linked and found[j][0]):
+                    met += 1
+                    assert np.intersect1d(keys, found[j][1]).size
+    assert met > 100
+
+
 def test_top_products_equal_brute_force(spark):
     rows, df = vectors(spark)
     whole = np.floor(np.vstack([rows, np.zeros(8)]) * 64)

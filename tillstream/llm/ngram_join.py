@@ -6,14 +6,19 @@ the candidates. Verification walks through the candidates' ordered sets as
 through a trie: sets with a common beginning share the overlap counted so far,
 and a branch is left as soon as what remains cannot reach the threshold.
 
-Only groups are wanted, not all pairs. Each text is first compared with a few
-hubs among its candidates, which ties most of a family of copies together with
-few comparisons per text. The pairs that may still join two groups are then all
-compared, so that no link between groups is lost.
+Only groups are wanted, not all pairs. Each text is first compared with a hub
+among its candidates, the one with the fewest n-grams of its own, which ties most
+of a family of copies together with one comparison per text. Where different
+groups still meet, texts are described by how they differ from the hub they meet
+at. Two texts that differ from it in unrelated ways are less similar to each other
+than to the hub, so a text that the hub does not hold can only be linked with one
+that shares enough of its differences. Those differences are searched as the
+n-grams were, and no link between groups is lost.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrow import importable, map_batches
@@ -35,9 +40,6 @@ COUNTERS = 1 << 20
 PARTS = 32
 """Pieces in which tasks hand over their counters."""
 
-HUBS = (1, 8)
-"""How many hubs each text is compared with, round by round, before all remaining pairs are."""
-
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -160,11 +162,58 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                "ngram-links")
 
 
-def _mixed_keys(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Texts with their groups under the keys that still bring different groups together."""
+def differences(values: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool, np.ndarray]:
+    """Whether a set is linked with a hub, and the first of its differences from it.
+
+    Both sets are in global order. With A n-grams added to the hub's H and M
+    missing, a set weighs W = percent * A + 100 * M and is linked if W is at most
+    C = (100 - percent) * H. Two sets are similar enough if they share
+    (W1 + W2 - C) / (100 + percent) differences. That is over W / (100 + percent)
+    for a set whose partner is not linked with the hub, and at least (W - C) / 100
+    for one that is not linked itself, so one of the first differences is common.
+    """
+    added = values[~np.isin(values, hub, assume_unique=True)]
+    missing = hub[~np.isin(hub, values, assume_unique=True)]
+    weight, most = percent * len(added) + 100 * len(missing), (100 - percent) * len(hub)
+    linked = weight <= most
+    needed = weight // (100 + percent) + 1 if linked else max(1, -((most - weight) // 100))
+    # what most texts have, few lack: rare differences stand first
+    found = np.concatenate([added, ~missing[::-1]])
+    return linked, found[:max(0, len(found) - needed + 1)]
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For texts ``a`` and hubs ``b``: ``linked`` and the first differences, ``keys``."""
+    joined = (pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("hub")), "b")
+              .join(sets.select(F.col("id").alias("a"), "set"), "a"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, keys = [], []
+            for own, hub in zip(batch.column(2), batch.column(3), strict=True):
+                near, found = differences(np.frombuffer(own.as_buffer(), np.uint64),
+                                          np.frombuffer(hub.as_buffer(), np.uint64), percent)
+                linked.append(near)
+                keys.append(found.view(np.int64))
+            yield pa.RecordBatch.from_pydict({"a": batch.column(0), "b": batch.column(1), "linked": linked,
+                                              "keys": pa.array(keys, pa.list_(pa.int64()))})
+
+    return reliable_checkpoint(map_batches(joined.select("a", "b", "set", "hub"), run,
+                                           "a long, b long, linked boolean, keys array<long>"), "ngram-differences")
+
+
+def _with_hubs(keyed: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Texts that meet texts of other groups under a key, with the key's most central text."""
     labelled = keyed.join(groups, "id")
-    mixed = labelled.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    return reliable_checkpoint(labelled.join(mixed.where("low < high").select("key"), "key"), "ngram-mixed")
+    hubs = labelled.groupBy(*keys).agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+        F.max(F.struct("central", "id", "size", "component_id")).alias("hub"))
+    return labelled.join(hubs.where("low < high").drop("low", "high"), list(keys))
+
+
+def _regroup(single: DataFrame, links: DataFrame) -> DataFrame:
+    return reliable_checkpoint(single.join(least_reachable(links), "id", "left").select(
+        "id", "size", "central", F.coalesce("component_id", "id").alias("component_id")), "ngram-groups")
 
 
 def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -211,46 +260,39 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
                 "id": pa.array(ids, pa.int64()),
                 "set": pa.array([order(ngram_set(t, n)).tobytes() for t in found], pa.binary())})
 
-    candidates = keyed.select("id").distinct()
+    # texts with few n-grams of their own are central to their family
+    candidates = keyed.groupBy("id").agg(F.count("*").alias("shared"))
     # bucketed by id, so that no comparison has to move all sets again
     table = f"ngram_sets_{uuid.uuid4().hex}"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (map_batches(texts.join(candidates, "id"), whole, "id long, set binary").repartition(tasks, "id")
+    (map_batches(texts.join(candidates.select("id"), "id"), whole, "id long, set binary").repartition(tasks, "id")
      .dropDuplicates(["id"]).write.bucketBy(tasks, "id").sortBy("id").saveAsTable(table))
     sets = spark.table(table)
     copies = sizes.where("size > 0").join(first, "print").select(F.col("id").alias("a"), F.col("first").alias("b"))
     links = copies.where("a <> b")
     similar = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     keyed = keyed.select("key", "id")
-    single = reliable_checkpoint(single.join(candidates, "id"), "ngram-candidates")
-    groups = single.withColumn("component_id", F.col("id"))
-    tied = None
-    for turn, hubs in enumerate(HUBS):
-        mixed = _mixed_keys(keyed, groups)
-        # the same few texts are hubs of all keys that a family shares
-        chosen = mixed.groupBy("key").agg(F.array(*(
-            F.min_by(F.struct("id", "size", "component_id"), F.xxhash64(F.lit(10 * turn + i), "id"))
-            for i in range(hubs))).alias("hubs")).select("key", F.explode("hubs").alias("hub"))
-        pairs = (mixed.join(chosen, "key")
-                 .where((F.col("component_id") != F.col("hub.component_id")) & similar(F.col("size"), F.col("hub.size")))
-                 .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b")).count()
-                 .withColumn("place", F.row_number().over(
-                     Window.partitionBy("a").orderBy(F.desc("count"), "b"))).where(F.col("place") <= hubs))
-        found = _verify(pairs.select("a", "b"), sets, percent)
-        tied = found if tied is None else tied.unionByName(found)
-        groups = single.join(least_reachable(tied), "id", "left").select(
-            "id", "size", F.coalesce("component_id", "id").alias("component_id"))
-        groups = reliable_checkpoint(groups, "ngram-groups")
-    one = _mixed_keys(keyed, groups)
-    other = one.select("key", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "component_id")))
-    # Of what two similar sets share, only so much can lie behind the longer prefix:
-    # the rest are keys that both have.
-    needed = (F.ceil(percent * (F.col("size") + F.col("size_2")) / (100.0 + percent))
-              - F.ceil(percent * F.greatest("size", "size_2") / 100.0) + 1)
-    pairs = one.join(other, "key").where(
-        (F.col("component_id") < F.col("component_id_2")) & similar(F.col("size"), F.col("size_2"))
-    ).groupBy(F.col("id").alias("a"), F.col("id_2").alias("b")).agg(
-        F.count("*").alias("common"), F.first(needed).alias("needed")).where("common >= needed").select("a", "b")
+    single = reliable_checkpoint(single.join(candidates, "id").select(
+        "id", "size", (F.col("shared") / F.col("size")).alias("central")), "ngram-candidates")
+    meeting = _with_hubs(keyed, single.withColumn("component_id", F.col("id")), "key")
+    pairs = (meeting.where((F.col("id") != F.col("hub.id")) & similar(F.col("size"), F.col("hub.size")))
+             .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b")).count()
+             .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    tied = _verify(pairs, sets, percent)
+    groups = _regroup(single, tied)
+    # similar sets are of the same or neighbouring sizes on this scale, and meet at hubs of such sizes
+    step = F.floor(F.log("size") / (math.log(100 / percent) + 1e-6))
+    sized = keyed.join(single.select("id", F.explode(F.array(step, step + 1)).alias("step")), "id")
+    compared = _compare(_with_hubs(sized, groups, "key", "step").select(
+        F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct(), sets, percent)
+    tied = tied.unionByName(compared.where("linked and a <> b").select("a", "b"))
+    groups = _regroup(single, tied)
+    differing = compared.join(groups.withColumnRenamed("id", "a"), "a").select(
+        "a", "b", "linked", "size", "component_id", F.explode("keys").alias("key"))
+    other = differing.select("b", "key", *(F.col(c).alias(f"{c}_2") for c in ("a", "linked", "size", "component_id")))
+    pairs = differing.where("not linked").join(other, ["b", "key"]).where(
+        (F.col("component_id") != F.col("component_id_2")) & (F.col("linked_2") | (F.col("a") < F.col("a_2")))
+        & similar(F.col("size"), F.col("size_2"))).select("a", F.col("a_2").alias("b")).distinct()
     links = links.unionByName(tied).unionByName(_verify(pairs, sets, percent))
     spark.sql(f"DROP TABLE {table}")
     groups = least_reachable(links)
