@@ -163,5 +163,5 @@ def test_first_invalid_and_counts(spark):
     assert (first[0]["partition"], first[0]["offset"], first[0]["reason"]) == \
         (rejected["partition"], rejected["offset"], rejected["outcome"])
     with pytest.raises(ValueError):
-        D.fail_on_invalid(messages)
+        D.fail_on_rejected(D.parse_messages(messages))
     assert KAFKA_SCHEMA.fieldNames() == messages.columns

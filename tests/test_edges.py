@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.timestamps import format_instant
 from tillstream.operators import decode
 from tillstream.operators.running import bucket_count, running_totals
-from tillstream.plans.jobs import run_sales_job
+from tillstream.operators.decode import topic_sales_lines
+from tillstream.plans.jobs import backfill, run_sales_job
 from tillstream.session import new_work_dir
 from tillstream.sources.store import FolderTables, with_retries
-from tillstream.sources.topics import folder_stream
+from tillstream.sources.topics import folder_stream, time_slices
 
 
 def messages(spark, values):
@@ -62,14 +63,14 @@ def test_fail_mode_stops_before_any_write(spark, bad):
     messages(spark, [sale(), bad]).coalesce(1).write.parquet(f"{work}/topic")
     tables = FolderTables(spark, f"{work}/tables")
     with pytest.raises(Exception, match="offset 1"):
-        run_sales_job(spark, folder_stream(spark, f"{work}/topic"), tables, f"{work}/checkpoint",
+        run_sales_job(folder_stream(spark, f"{work}/topic"), tables, f"{work}/checkpoint",
                       on_invalid="fail")
     assert tables.read("total_revenue").count() == 0 and tables.read("store_sales").count() == 0
 
 
 def test_another_checkpoint_is_refused_and_the_same_continues(spark):
     work = new_work_dir(spark, "restart")
-    run = lambda checkpoint: run_sales_job(spark, folder_stream(spark, f"{work}/topic"), tables,
+    run = lambda checkpoint: run_sales_job(folder_stream(spark, f"{work}/topic"), tables,
                                            f"{work}/{checkpoint}", results=("total",))
     tables = FolderTables(spark, f"{work}/tables")
     messages(spark, [sale()] * 2).coalesce(1).write.parquet(f"{work}/topic")
@@ -82,6 +83,25 @@ def test_another_checkpoint_is_refused_and_the_same_continues(spark):
     assert tuple(history) == (7, 7, 14)
 
 
+def test_a_stream_continues_a_backfill(spark):
+    work = new_work_dir(spark, "continue")
+    tables = FolderTables(spark, f"{work}/tables")
+    backfill(tables, topic_sales_lines(messages(spark, [sale(), sale(storeId="old")])))
+    messages(spark, [sale(), sale(storeId="new")]).write.parquet(f"{work}/topic")
+    run_sales_job(folder_stream(spark, f"{work}/topic"), tables, f"{work}/checkpoint")
+    history = tables.read("total_revenue").agg(F.count("*"), F.max("id"), F.max("quantity"), F.max("revenue")).first()
+    assert tuple(history) == (4, 4, 8, 20.0)
+    stores = {r["store_id"]: (r["quantity"], r["revenue"]) for r in tables.read("store_sales").collect()}
+    assert stores == {"s": (4, 10.0), "old": (2, 5.0), "new": (2, 5.0)}
+
+
+def test_slices_follow_time_and_lose_nothing(spark):
+    rows = spark.range(100).selectExpr("id", "IF(id % 10 = 0, NULL, timestamp_seconds(id)) AS at")
+    slices = [sorted(r["id"] for r in s.collect()) for s in time_slices(rows, "at", newest_first=True)]
+    assert len(slices) == 4 and sorted(sum(slices, [])) == list(range(100))
+    assert min(slices[0]) > max(slices[1]) and {0, 50, 90} <= set(slices[-1])
+
+
 def test_buckets_follow_the_rows(spark):
     lines = spark.range(400).selectExpr("timestamp_seconds(id) arrival_time", "0 arrival_partition",
                                         "id arrival_offset", "1L quantity", "cast(id as decimal(38,6)) amount")

@@ -123,24 +123,26 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
             .select(*TRANSACTION_FIELDS, "partition", "offset", "timestamp"))
 
 
-def quarantine_invalid_messages(messages: DataFrame) -> DataFrame:
-    """Rejected messages with their raw bytes and one reason each."""
-    return (parse_messages(messages)
-            .filter(F.col("outcome").isin(*REJECT_REASONS))
+def rejected_messages(parsed: DataFrame) -> DataFrame:
+    """Of parsed messages the rejected ones, with their raw bytes and one reason each."""
+    return (parsed.filter(F.col("outcome").isin(*REJECT_REASONS))
             .select("topic", "partition", "offset", "key", "value",
                     F.col("outcome").alias("reason")))
 
 
+def quarantine_invalid_messages(messages: DataFrame) -> DataFrame:
+    """Rejected messages with their raw bytes and one reason each."""
+    return rejected_messages(parse_messages(messages))
+
+
 def invalid_reason_counts(messages: DataFrame) -> DataFrame:
     """Messages per outcome (accepted, skipped or a reject reason)."""
     return (parse_messages(messages).groupBy("outcome")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
-def first_invalid_message(messages: DataFrame) -> DataFrame:
-    """The earliest rejected message in arrival order: zero or one row."""
-    rejected = (parse_messages(messages)
-                .filter(F.col("outcome").isin(*REJECT_REASONS))
+def _first_rejected(parsed: DataFrame) -> DataFrame:
+    rejected = (parsed.filter(F.col("outcome").isin(*REJECT_REASONS))
                 .select(*TOPIC_ORDER, F.col("outcome").alias("reason")))
     first = rejected.agg(F.min_by(F.struct("partition", "offset", "timestamp", "reason"),
                                   F.struct(*TOPIC_ORDER)).alias("m"))
@@ -148,9 +150,14 @@ def first_invalid_message(messages: DataFrame) -> DataFrame:
             .select("m.partition", "m.offset", "m.timestamp", "m.reason"))
 
 
-def fail_on_invalid(messages: DataFrame) -> None:
-    """Raise naming the first rejected message, as a fail-fast job would stop."""
-    first = first_invalid_message(messages).take(1)
+def first_invalid_message(messages: DataFrame) -> DataFrame:
+    """The earliest rejected message in arrival order: zero or one row."""
+    return _first_rejected(parse_messages(messages))
+
+
+def fail_on_rejected(parsed: DataFrame) -> None:
+    """Raise naming the first rejected of parsed messages, as a fail-fast job stops."""
+    first = _first_rejected(parsed).take(1)
     if first:
         row = first[0]
         raise ValueError(f"message at partition {row['partition']}, offset {row['offset']} "

@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.ordering import TOPIC_ORDER
 from tillstream.operators import decode as D
 from tillstream.operators.encode import encode_transactions
 from tillstream.operators.lines import sales_lines
@@ -22,29 +22,28 @@ from tillstream.operators.merge import upsert_totals
 from tillstream.operators.running import revenue_history
 from tillstream.operators.totals import result_report
 from tillstream.operators.validate import is_countable
+from tillstream.plans.cleaned import utc_date
 from tillstream.schemas import KAFKA_SCHEMA, TRANSACTION_FIELDS
 from tillstream.session import new_work_dir
 from tillstream.sources.generator import generate_transactions as _generate
-from tillstream.sources.store import FolderTables
+from tillstream.sources.store import BACKFILL, FolderTables
 from tillstream.sources.tables import read_table
-from tillstream.sources.topics import as_topic_messages, folder_stream, publish_ordered
+from tillstream.sources.topics import as_topic_messages, folder_stream, replay, time_slices
 from tillstream.streaming import aggregates as G
-from tillstream.streaming.runner import run_to_end
-from tillstream.streaming.writers import HistoryWriter, KeyedTotalsWriter
+from tillstream.streaming.runner import start
+from tillstream.streaming.writers import SalesWriter
 
 TOPIC = "sales_transactions"
 
-# Micro-batches a published topic folder is read in.
-SLICES = 4
-
 # Seed of the registered generator and producer runs.
 GENERATOR_SEED = 42
 
 
-def _publish_topic(spark: SparkSession, tables_dir: str, work: str) -> str:
-    path = f"{work}/topic"
-    publish_ordered(read_table(spark, tables_dir, "txn_messages"), path, list(TOPIC_ORDER), SLICES)
-    return path
+def _replay_topic(spark: SparkSession, tables_dir: str, work: str, read_on) -> None:
+    """Publish the topic in arrival order; ``read_on`` streams each slice from a checkpoint on."""
+    topic = f"{work}/topic"
+    slices = time_slices(read_table(spark, tables_dir, "txn_messages"), "timestamp")
+    replay(slices, topic, lambda: read_on(folder_stream(spark, topic)))
 
 
 def _file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -58,74 +57,47 @@ def _file_sink(stream: DataFrame, path: str, checkpoint: str) -> None:
 def raw_topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every message unchanged, bytes included, through a checkpointed file sink."""
     work = new_work_dir(spark, "raw_topic_landing")
-    topic = _publish_topic(spark, tables_dir, work)
-    _file_sink(folder_stream(spark, topic), f"{work}/raw", f"{work}/checkpoint")
+    _replay_topic(spark, tables_dir, work,
+                  lambda messages: _file_sink(messages, f"{work}/raw", f"{work}/checkpoint"))
     return spark.read.schema(KAFKA_SCHEMA).parquet(f"{work}/raw")
 
 
 def decoded_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into a typed table, with rejected messages quarantined."""
     work = new_work_dir(spark, "decoded_landing_stream")
-    topic = _publish_topic(spark, tables_dir, work)
-    parsed = D.parse_messages(folder_stream(spark, topic))
-    typed = (parsed.filter(F.col("outcome") == D.ACCEPTED)
-             .select(*TRANSACTION_FIELDS, "partition", "offset", "timestamp"))
-    rejected = (parsed.filter(F.col("outcome").isin(*D.REJECT_REASONS))
-                .select("topic", "partition", "offset", "key", "value",
-                        F.col("outcome").alias("reason")))
-    _file_sink(typed, f"{work}/transactions", f"{work}/checkpoint/transactions")
-    _file_sink(rejected, f"{work}/quarantine", f"{work}/checkpoint/quarantine")
-    return spark.read.parquet(f"{work}/transactions").select(
-        *TRANSACTION_FIELDS, "partition", "offset", "timestamp")
 
+    def land(messages: DataFrame) -> None:
+        _file_sink(D.decode_transactions(messages), f"{work}/transactions", f"{work}/checkpoint/transactions")
+        _file_sink(D.quarantine_invalid_messages(messages), f"{work}/quarantine", f"{work}/checkpoint/quarantine")
 
-def _fail_on_reject(parsed: DataFrame) -> DataFrame:
-    bad = F.col("outcome").isin(*D.REJECT_REASONS)
-    message = F.concat(F.lit("rejected message at partition "), F.col("partition").cast("string"),
-                       F.lit(", offset "), F.col("offset").cast("string"), F.lit(": "),
-                       F.col("outcome"))
-    return parsed.filter(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    _replay_topic(spark, tables_dir, work, land)
+    return spark.read.parquet(f"{work}/transactions").select(
+        *TRANSACTION_FIELDS, "partition", "offset", "timestamp")
 
 
-def run_sales_job(spark: SparkSession, topic_stream: DataFrame, tables: FolderTables,
-                  checkpoints: str, results=("total", "product", "store"),
-                  on_invalid: str = "quarantine", quarantine: str | None = None) -> None:
-    """The streaming job: one decoded stream feeding the three result tables.
+def start_sales_job(topic_stream: DataFrame, tables: FolderTables, checkpoints: str,
+                    results=("total", "product", "store"), on_invalid: str = "quarantine",
+                    quarantine: str | None = None, every: str | None = "200 milliseconds") -> StreamingQuery:
+    """Start the streaming job: each micro-batch, decoded once, feeds the three result tables.
 
-    Each result is its own streaming query with its own checkpoint:
-    the revenue history (one appended row per accepted message), product
-    totals and store totals (upserted). Rejected messages go to the
-    ``quarantine`` folder, or, with ``on_invalid="fail"``, stop the job
-    before any result is written. Tables that another checkpoint has filled
-    are refused.
+    The revenue history gets one row per accepted message; product and store
+    totals are upserted. Rejected messages go to the ``quarantine`` folder, or,
+    with ``on_invalid="fail"``, stop the job before anything of their batch is
+    written. Tables that another checkpoint has filled are refused. The job runs
+    until it is stopped, a batch ``every`` so often; with None it ends once it
+    has read what is there.
     """
     tables.ensure_tables()
     for result, table in (("total", "total_revenue"), ("product", "product_sales"), ("store", "store_sales")):
         if result in results:
             tables.claim(table, checkpoints)
-    parsed = D.parse_messages(topic_stream)
-    if on_invalid == "fail":
-        # The messages are checked by a query of their own: within the result queries
-        # the optimizer may drop a row for its nulls before its error is raised.
-        run_to_end(topic_stream, lambda batch, _: D.fail_on_invalid(batch), f"{checkpoints}/validation")
-        parsed = _fail_on_reject(parsed)
-    elif quarantine:
-        _file_sink(parsed.filter(F.col("outcome").isin(*D.REJECT_REASONS))
-                   .select("topic", "partition", "offset", "key", "value",
-                           F.col("outcome").alias("reason")),
-                   quarantine, f"{checkpoints}/quarantine")
-    accepted = (parsed.filter(F.col("outcome") == D.ACCEPTED)
-                .select(*TRANSACTION_FIELDS, "partition", "offset", "timestamp"))
-    lines = sales_lines(accepted, order=TOPIC_ORDER)
-    if "total" in results:
-        run_to_end(lines, HistoryWriter(tables), f"{checkpoints}/total_revenue")
-    if "product" in results:
-        run_to_end(G.product_updates(lines),
-                   KeyedTotalsWriter(tables, "product_sales", "product_id", "product_name"),
-                   f"{checkpoints}/product_sales", output_mode="update")
-    if "store" in results:
-        run_to_end(G.store_updates(lines), KeyedTotalsWriter(tables, "store_sales", "store_id"),
-                   f"{checkpoints}/store_sales", output_mode="update")
+    return start(topic_stream, SalesWriter(tables, results, on_invalid, quarantine), f"{checkpoints}/sales",
+                 available_now=every is None, processing_time=every)
+
+
+def run_sales_job(topic_stream: DataFrame, tables: FolderTables, checkpoints: str, **options) -> None:
+    """Run the streaming job over what the topic holds, then stop; raises if it failed."""
+    start_sales_job(topic_stream, tables, checkpoints, every=None, **options).awaitTermination()
 
 
 def report_tables(tables: FolderTables) -> DataFrame:
@@ -138,13 +110,38 @@ def report_tables(tables: FolderTables) -> DataFrame:
 
 def _topic_job(spark: SparkSession, tables_dir: str, name: str, results) -> FolderTables:
     work = new_work_dir(spark, name)
-    topic = _publish_topic(spark, tables_dir, work)
     tables = FolderTables(spark, f"{work}/tables")
-    run_sales_job(spark, folder_stream(spark, topic), tables, f"{work}/checkpoint", results,
-                  quarantine=f"{work}/quarantine")
+    _replay_topic(spark, tables_dir, work, lambda messages: run_sales_job(
+        messages, tables, f"{work}/checkpoint", results=results, quarantine=f"{work}/quarantine"))
     return tables
 
 
+def live_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one job running while messages arrive month by month; the tables' state after each."""
+    work = new_work_dir(spark, "live_sales_job")
+    messages = read_table(spark, tables_dir, "txn_messages")
+    month = F.trunc(utc_date("timestamp"), "month")
+    months = [r[0] for r in messages.select(month.alias("month")).distinct().orderBy("month").collect()]
+    tables = FolderTables(spark, f"{work}/tables")
+    topic = f"{work}/topic"
+    messages.limit(0).write.parquet(topic)
+    job = start_sales_job(folder_stream(spark, topic), tables, f"{work}/checkpoint",
+                          quarantine=f"{work}/quarantine")
+    states = []
+    try:
+        for arriving in months:
+            messages.filter(month == F.lit(arriving)).write.mode("append").parquet(topic)
+            job.processAllAvailable()
+            last = tables.last_commit("total_revenue")
+            counted = last["last_id"] or 0
+            states.append((arriving, counted, tables.read("product_sales").count(), tables.read("store_sales").count(),
+                           last["quantity"] if counted else None, float(last["amount"]) if counted else None))
+    finally:
+        job.stop()
+    return spark.createDataFrame(states, "month date, history_rows bigint, products bigint, stores bigint, "
+                                         "quantity bigint, revenue double")
+
+
 def sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic to decoded transactions to the three result tables; returns their report."""
     return report_tables(_topic_job(spark, tables_dir, "sales_stream_job",
@@ -172,24 +169,27 @@ def store_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topic_job(spark, tables_dir, "store_sales_job", ("store",)).read("store_sales")
 
 
-def archive_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch backfill of the three result tables from the archive; returns their report."""
-    work = new_work_dir(spark, "archive_backfill_job")
-    tables = FolderTables(spark, f"{work}/tables")
+def backfill(tables: FolderTables, lines: DataFrame) -> None:
+    """Fill the three result tables from sales lines, before any stream continues them."""
     tables.ensure_tables()
-    lines = sales_lines(read_table(spark, tables_dir, "sale_events"))
     sums = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
                      F.sum("amount").alias("a")).collect()[0]
     history = revenue_history(lines).select(
         "id", "revenue", "quantity", F.current_timestamp().alias("transaction_time"))
-    tables.append("total_revenue", 0, history, last_id=int(sums["n"]),
+    tables.append("total_revenue", BACKFILL, history, last_id=int(sums["n"]),
                   quantity=int(sums["q"] or 0), amount=str(sums["a"] or 0))
     products = G.product_updates(lines)
-    tables.replace("product_sales", 0, upsert_totals(tables.read("product_sales"), products,
+    tables.replace("product_sales", BACKFILL, upsert_totals(tables.read("product_sales"), products,
                                                      "product_id", name="product_name"))
     stores = G.store_updates(lines)
-    tables.replace("store_sales", 0, upsert_totals(tables.read("store_sales"), stores,
-                                                   "store_id"))
+    tables.replace("store_sales", BACKFILL, upsert_totals(tables.read("store_sales"), stores,
+                                                          "store_id"))
+
+
+def archive_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch backfill of the three result tables from the archive; returns their report."""
+    tables = FolderTables(spark, f"{new_work_dir(spark, 'archive_backfill_job')}/tables")
+    backfill(tables, sales_lines(read_table(spark, tables_dir, "sale_events")))
     return report_tables(tables)
 
 
@@ -201,26 +201,26 @@ def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         encode_transactions(events, keep=("kafkaPartition", "kafkaOffset", "kafkaTimestamp")),
         TOPIC, F.col("kafkaPartition"), F.col("kafkaOffset"), F.col("kafkaTimestamp"))
     topic = f"{work}/topic"
-    publish_ordered(messages, topic, list(TOPIC_ORDER), 2)
-    decoded = D.decode_transactions(folder_stream(spark, topic))
-    _file_sink(decoded, f"{work}/decoded", f"{work}/checkpoint")
+    replay(time_slices(messages, "timestamp", at_least=2), topic, lambda: _file_sink(
+        D.decode_transactions(folder_stream(spark, topic)), f"{work}/decoded", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/decoded").select(*TRANSACTION_FIELDS)
 
 
-def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As many seeded synthetic transactions as the archive holds, from the catalog."""
-    n = read_table(spark, tables_dir, "sale_events").count()
+def generate_transactions(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = GENERATOR_SEED,
+                          stores: int = 5, customers: int = 10) -> DataFrame:
+    """``n`` seeded synthetic transactions from the catalog; by default as many as the archive holds."""
+    n = read_table(spark, tables_dir, "sale_events").count() if n is None else n
     catalog = read_table(spark, tables_dir, "product_catalog")
-    return _generate(spark, catalog, n, GENERATOR_SEED).select(*TRANSACTION_FIELDS)
+    return _generate(spark, catalog, n, seed, stores, customers).select(*TRANSACTION_FIELDS)
 
 
-def transaction_producer_job(spark: SparkSession, tables_dir: str,
-                             partitions: int = 4) -> DataFrame:
+def transaction_producer_job(spark: SparkSession, tables_dir: str, n: int | None = None,
+                             seed: int = GENERATOR_SEED, partitions: int = 4) -> DataFrame:
     """Generate transactions and publish them as keyed JSON messages to a topic folder."""
     work = new_work_dir(spark, "transaction_producer_job")
-    n = read_table(spark, tables_dir, "sale_events").count()
+    n = read_table(spark, tables_dir, "sale_events").count() if n is None else n
     catalog = read_table(spark, tables_dir, "product_catalog")
-    generated = _generate(spark, catalog, n, GENERATOR_SEED)
+    generated = _generate(spark, catalog, n, seed)
     messages = as_topic_messages(
         encode_transactions(generated, keep=("id", "transactionDate")), TOPIC,
         F.pmod(F.col("id"), F.lit(partitions)), F.floor(F.col("id") / partitions),

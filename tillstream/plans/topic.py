@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import decode as D
 from tillstream.operators import offsets as O
 from tillstream.operators.encode import encode_transactions as _encode
+from tillstream.session import reliable_checkpoint
 from tillstream.sources.tables import read_table
 
 
@@ -20,8 +21,8 @@ def decode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected messages, raw, with one reason each."""
-    return D.quarantine_invalid_messages(_messages(spark, tables_dir))
+    """Write the rejected messages, raw, with one reason each, to a quarantine folder."""
+    return reliable_checkpoint(D.quarantine_invalid_messages(_messages(spark, tables_dir)), "quarantine")
 
 
 def invalid_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

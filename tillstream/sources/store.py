@@ -40,6 +40,9 @@ LEDGER_SCHEMA = T.StructType([
 APPEND_TABLES = {"total_revenue": TOTAL_REVENUE_SCHEMA}
 KEYED_TABLES = {"product_sales": PRODUCT_SALES_SCHEMA, "store_sales": STORE_SALES_SCHEMA}
 
+# Commits that come before all batches of a stream: empty tables, then a backfill.
+EMPTY, BACKFILL = -2, -1
+
 # Attempts of one commit before the error is raised: the first and five retries.
 MAX_ATTEMPTS = 6
 
@@ -127,12 +130,12 @@ class FolderTables:
 
     # tables
     def ensure_tables(self) -> None:
-        """Create every result table that has no commit yet, empty, as batch -1."""
+        """Create every result table that has no commit yet, empty."""
         for table, schema in {**APPEND_TABLES, **KEYED_TABLES}.items():
             if self.last_commit(table) is None:
                 empty = self.spark.createDataFrame([], schema)
-                with_retries(lambda t=table, e=empty: self._write_batch(t, -1, e))
-                self._commit(table, -1)
+                with_retries(lambda t=table, e=empty: self._write_batch(t, EMPTY, e))
+                self._commit(table, EMPTY)
 
     def _write_batch(self, table: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.table_path(table)}/batch={batch_id}")

@@ -2,19 +2,22 @@
 
 Offline, a topic is a folder whose files hold ``key, value, topic, partition,
 offset, timestamp, timestampType``. A file stream reads the oldest file
-first, so ``publish_ordered`` writes the messages in consecutive slices of
-arrival order, one file per slice, and a stream with one file per trigger
-sees them in that order, slice by slice.
+first, but promises no order among new ones, so ``replay`` publishes a slice of
+arrival order at a time and lets the stream read it before the next one comes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.schemas import KAFKA_SCHEMA
-from tillstream.session import reliable_checkpoint
+
+ROWS_PER_SLICE = 100_000_000
+"""About how many rows one slice of a replay holds at most."""
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
@@ -40,26 +43,43 @@ def kafka_publish(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType = KAFKA_SCHEMA,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """Read a topic folder (or any Parquet folder) as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", str(files_per_trigger))
-            .parquet(path))
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Read a topic folder (or any Parquet folder) as a stream; by default all new files at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(path)
+
+
+def time_slices(rows: DataFrame, column: str, at_least: int = 4, newest_first: bool = False,
+                rows_per_slice: int = ROWS_PER_SLICE) -> list[DataFrame]:
+    """Consecutive parts of ``rows`` by a timestamp column, of about equal size.
+
+    Each part is a filter on the column, which reaches the scan, so any number of
+    tasks write it. Rows without a time belong to the oldest part.
+    """
+    parts = max(at_least, -(-rows.count() // rows_per_slice))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = rows.agg(F.transform(F.percentile_approx(column, shares), F.unix_micros)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(c)) for c in sorted(set(cuts or []))]
+    if not cuts:
+        return [rows]
+    time = F.col(column)
+    slices = [rows.filter(time.isNull() | (time < cuts[0]))]
+    slices += [rows.filter((time >= low) & (time < high)) for low, high in zip(cuts, cuts[1:])]
+    slices.append(rows.filter(time >= cuts[-1]))
+    return slices[::-1] if newest_first else slices
 
 
-def publish_ordered(messages: DataFrame, path: str, order: list[Column | str],
-                    slices: int = 4) -> None:
-    """Append ``messages`` to a folder in ``slices`` consecutive slices of ``order``.
+def replay(slices: list[DataFrame], path: str, read_on: Callable[[], None]) -> None:
+    """Publish slice after slice to a folder; after each, ``read_on`` reads what is new.
 
-    The slices are ranges of a range partitioning, materialised once, then
-    written one after another so that file times follow the order.
+    ``read_on`` runs a stream to its end and starts it again from its checkpoint
+    the next time, so rows reach it in the order of the slices.
     """
-    ranged = reliable_checkpoint(
-        messages.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()),
-        "publish")
-    for index in range(slices):
-        (ranged.filter(F.col("_slice") == index).drop("_slice")
-         .coalesce(1).write.mode("append").parquet(path))
+    for rows in slices:
+        rows.write.mode("append").parquet(path)
+        read_on()
 
 
 def as_topic_messages(messages: DataFrame, topic: str, partition: Column, offset: Column,

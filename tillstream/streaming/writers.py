@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.functions.money import money_type, to_revenue
+from tillstream.functions.ordering import TOPIC_ORDER
+from tillstream.operators.decode import ACCEPTED, fail_on_rejected, parse_messages, rejected_messages
+from tillstream.operators.lines import sales_lines
 from tillstream.operators.merge import upsert_totals
 from tillstream.operators.running import running_totals
 from tillstream.operators.totals import first_seen
 from tillstream.sources.store import FolderTables
+from tillstream.streaming.aggregates import product_updates, store_updates
 
 TOTAL_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("quantity", T.LongType()),
@@ -40,19 +44,21 @@ class TotalSnapshotWriter:
 class KeyedTotalsWriter:
     """Upserts the changed keys of an update-mode aggregate into a keyed table.
 
-    Incoming totals are absolute, so they overwrite; a stored row keeps its id
-    and name, a new key gets a fresh id.
+    Absolute totals overwrite; with ``add``, the totals of a batch are added to
+    those stored before it. A stored row keeps its id and name, a new key gets a
+    fresh id.
     """
 
-    def __init__(self, tables: FolderTables, table: str, key: str, name: str | None = None):
-        self.tables, self.table, self.key, self.name = tables, table, key, name
+    def __init__(self, tables: FolderTables, table: str, key: str, name: str | None = None,
+                 add: bool = False):
+        self.tables, self.table, self.key, self.name, self.add = tables, table, key, name, add
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         done, last = self.tables.batch_state(self.table, batch_id)
         if done:
             return
         current = self.tables.read(self.table, before=batch_id)
-        merged = upsert_totals(current, batch, self.key, name=self.name)
+        merged = upsert_totals(current, batch, self.key, name=self.name, add=self.add)
         self.tables.replace(self.table, batch_id, merged, checked=True)
 
 
@@ -87,6 +93,38 @@ class HistoryWriter:
                            amount=str(base_a + (sums["a"] or Decimal(0))))
 
 
+class SalesWriter:
+    """Feeds the result tables and the quarantine folder from one decoding of each batch.
+
+    With ``on_invalid="fail"`` a batch with a rejected message stops the stream
+    before anything of it is written.
+    """
+
+    def __init__(self, tables: FolderTables, results=("total", "product", "store"),
+                 on_invalid: str = "quarantine", quarantine: str | None = None):
+        self.on_invalid, self.quarantine = on_invalid, quarantine
+        writers = {
+            "total": (lambda lines: lines, HistoryWriter(tables)),
+            "product": (product_updates, KeyedTotalsWriter(tables, "product_sales", "product_id",
+                                                           "product_name", add=True)),
+            "store": (store_updates, KeyedTotalsWriter(tables, "store_sales", "store_id", add=True)),
+        }
+        self.writers = [writers[result] for result in results]
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(messages).persist()
+        try:
+            if self.on_invalid == "fail":
+                fail_on_rejected(parsed)
+            elif self.quarantine:
+                rejected_messages(parsed).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+            lines = sales_lines(parsed.filter(F.col("outcome") == ACCEPTED), order=TOPIC_ORDER)
+            for totals, write in self.writers:
+                write(totals(lines), batch_id)
+        finally:
+            parsed.unpersist()
+
+
 def _state_schema(key: str, name: str | None) -> T.StructType:
     fields = [T.StructField(key, T.StringType()), T.StructField("seq", T.LongType()),
               T.StructField("quantity", T.LongType()), T.StructField("amount", money_type())]
