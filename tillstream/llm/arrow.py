@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 """A word: a run of characters other than ASCII white space."""
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 class BoundedMemo(dict):
     """A dictionary that computes missing values and starts anew when full.
 
@@ -46,8 +49,14 @@ def importable(spark: SparkSession) -> SparkSession:
 
 
 def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with a worker that can import this package."""
-    importable(df.sparkSession)
+    """``mapInArrow`` with a worker that can import this package.
+
+    Batches end at 8 MB where the session sets no other size: long texts would
+    otherwise fill an executor's memory outside its heap.
+    """
+    spark = importable(df.sparkSession)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
     return df.mapInArrow(run, schema)
 
 
