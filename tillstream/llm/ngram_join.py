@@ -250,9 +250,13 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
         F.min("id").alias("id"), F.min("size").alias("size")).select("id", "size"), "ngram-single")
     keyed = (map_batches(texts, prefixes, "id long, keys array<long>").join(single.select("id"), "id")
              .select("id", F.explode("keys").alias("key")))
-    keyed = reliable_checkpoint(keyed, "ngram-keys")
+    # most first n-grams stand in one text only; their table is not kept any longer than needed
+    table = f"ngram_keys_{uuid.uuid4().hex}"
+    keyed.write.saveAsTable(table)
+    keyed = spark.table(table)
     shared = keyed.groupBy("key").agg(F.count("*").alias("texts"))
-    keyed = reliable_checkpoint(keyed.join(shared.where("texts > 1"), "key"), "ngram-shared")
+    keyed = reliable_checkpoint(keyed.join(shared.where("texts > 1"), "key").select("key", "id"), "ngram-shared")
+    spark.sql(f"DROP TABLE {table}")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _texts(batches):
@@ -271,7 +275,6 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
     copies = sizes.where("size > 0").join(first, "print").select(F.col("id").alias("a"), F.col("first").alias("b"))
     links = copies.where("a <> b")
     similar = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    keyed = keyed.select("key", "id")
     single = reliable_checkpoint(single.join(candidates, "id").select(
         "id", "size", (F.col("shared") / F.col("size")).alias("central")), "ngram-candidates")
     meeting = _with_hubs(keyed, single.withColumn("component_id", F.col("id")), "key")
