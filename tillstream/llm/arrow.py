@@ -51,12 +51,12 @@ def importable(spark: SparkSession) -> SparkSession:
 def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` with a worker that can import this package.
 
-    Batches end at 8 MB where the session sets no other size: long texts would
+    Batches end at 2 MB where the session sets no other size: long texts would
     otherwise fill an executor's memory outside its heap.
     """
     spark = importable(df.sparkSession)
     if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, "8m")
+        spark.conf.set(BATCH_BYTES, "2m")
     return df.mapInArrow(run, schema)
 
 

@@ -59,7 +59,7 @@ class ToxicityModel:
 
     def scorer(self):
         used = {t.rstrip(b"*") + b"*" * (b"*" in t) for t in self.weights}
-        known = BoundedMemo(lambda w: [p for p in parts_of(w) if p in used], 500_000)
+        known = BoundedMemo(lambda w: tuple(p for p in parts_of(w) if p in used), 100_000)
 
         def score(text: str | None) -> float:
             found = terms_in(filter(None, map(known.__getitem__, words_of(text)))) & self.weights.keys()
