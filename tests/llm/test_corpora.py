@@ -129,26 +129,49 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def pair_model(texts, discount, pair_discount=0.75):
+    """The probability of a word after another, by the definition of backing off."""
+    words = Counter(w for ws in texts for w in ws)
+    pairs = Counter(p for ws in texts for p in zip(ws, ws[1:]))
+    total = sum(words.values())
+
+    def root(w):
+        return (words[w] - discount if w in words else discount * len(words)) / total
+
+    def chance(a, b):
+        if a not in words:
+            return root(b)
+        if (a, b) in pairs:
+            return (pairs[a, b] - pair_discount) / words[a]
+        after = [w for v, w in pairs if v == a]
+        return pair_discount * len(after) / words[a] * root(b) / (1 - sum(map(root, after)))
+
+    return words, root, chance
+
+
 def test_text_probabilities(spark):
-    rows = [(i, "the cat sat on the mat " * (i % 4) + f"word{i % 9}") for i in range(60)] + [(900, None), (901, "NEW")]
+    rows = [(i, "the cat sat on the mat " * (i % 4) + f"word{i % 9} rare{i} after{i // 2}") for i in range(60)]
+    rows += [(900, None), (901, "NEW"), (902, "the rare7 after3 new rare7 after3 the"), (903, "rare1 rare2 mat")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    train = df.where("doc_id < 900")
-    model, table = language_model.fit_language_model(train.select("text"), frequent=6, states=4)
     tokens = {i: [*(t or "").lower().split(), "end"] for i, t in rows}
-    seen = Counter(w for i, ws in tokens.items() if i < 900 for w in ws)
-    total = sum(seen.values())
-    for r in language_model.score_texts(df, model, table).collect():
-        words = tokens[r["doc_id"]]
-        base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words)
-        assert (r["n_tokens"], r["n_known"]) == (len(words), sum(seen[w] > 0 for w in words))
-        assert abs(r["base_score"] - base) < 1e-9 and r["score"] < 0
+    for frequent, most_arcs in ((6, 4), (200_000, 1_000_000), (30, 0)):
+        model, table = language_model.fit_language_model(
+            df.where("doc_id < 900").select("text"), frequent=frequent, most_arcs=most_arcs)
+        seen, root, chance = pair_model([ws for i, ws in tokens.items() if i < 900], model.discount)
+        total = sum(seen.values())
+        found = language_model.score_texts(df, model, table).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            words = tokens[r["doc_id"]]
+            base = sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words)
+            score = math.log10(root(words[0])) + sum(math.log10(chance(a, b)) for a, b in zip(words, words[1:]))
+            assert (r["n_tokens"], r["n_known"]) == (len(words), sum(seen[w] > 0 for w in words))
+            assert abs(r["base_score"] - base) < 1e-9 and abs(r["score"] - score) < 1e-9
     # the arcs of a state and its failure arc share out a probability of 1
-    root = np.append(10 ** model.root(), 0)
-    first, second = np.divmod(model.arcs, model.states)
-    for state in set(first.tolist()):
-        own = first == state
-        rest = 1 - root[second[own]].sum()
-        assert abs((10 ** model.weights[own]).sum() + 10 ** model.failure[state] * rest - 1) < 1e-9
+    for state in ("the", "mat", "word3", "rare7"):
+        assert abs(sum(chance(state, w) for w in [*seen, "new"]) - 1) < 1e-9
+    none, table = language_model.fit_language_model(df.limit(0).select("text"))
+    assert language_model.score_texts(df, none, table).count() == len(rows)
 
 
 def test_toxicity_on_held_out_texts(spark):

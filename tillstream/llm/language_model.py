@@ -1,13 +1,14 @@
 """Text probabilities under a backoff automaton of word n-grams.
 
-States are the frequent words; an arc from a state is a word pair seen in
-training, with its discounted log probability. Where a state has no arc for
-the next word, its failure arc leads to the root with a weight that shares out
-what the discount left, and the root has an arc for every word. A text is
-scored in one pass from left to right that carries the state.
-
-The automaton has a bounded number of states and arcs and goes to every task.
-The counts of all other words stay a table: their root arcs are joined on.
+Every word seen in training is a state; an arc from a state is a word pair seen
+there, with its discounted log probability. Where a state has no arc for the
+next word, its failure arc leads to the root with a weight that shares out what
+the discount left, and the root has an arc for every word.
+
+The automaton grows with the training texts, so it is a table. A text's score
+is that of its words reached over failure arcs, plus what each arc gains over
+that way. Only frequent words and pairs go to every task; all others are joined
+on, which gives the same scores.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = b"\n"
 """Stands for the end of a text; no word holds white space."""
 
+ALONE = np.iinfo(np.int64).max
+"""Stands for the second word where a single word is looked up."""
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case."""
@@ -43,17 +47,17 @@ def word_key(word: bytes) -> int:
 
 @dataclass
 class Automaton:
-    """The frequent words by falling count, the arcs between them, and the totals."""
+    """The totals, and what every task knows: frequent words by falling count, and frequent arcs."""
 
     keys: np.ndarray
     counts: np.ndarray
-    states: int
-    arcs: np.ndarray
-    weights: np.ndarray
-    failure: np.ndarray
     tokens: int
     types: int
     discount: float
+    failure: np.ndarray
+    arcs: np.ndarray
+    """Numbers of both words in one (first * words + second), rising."""
+    gains: np.ndarray
 
     def number(self) -> BoundedMemo:
         """Word to its number, or to its key if it has none."""
@@ -100,59 +104,113 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, sent, states: int) -> DataFrame:
-    """Pairs of numbered words below ``states``: ``pair`` (first * states + second), ``n``."""
+def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows of some integer columns, and how often each occurs.
+
+    Rows are sorted by a hash. Where two rows share one, a row can be returned
+    in several parts, whose counts add up.
+    """
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    order = np.argsort(mixed)
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    first = np.flatnonzero(new)
+    return *(c[first] for c in columns), np.diff(first, append=len(order))
+
+
+def _count_pairs(texts: DataFrame, sent) -> DataFrame:
+    """How often each word follows another: ``first``, ``second`` (numbers or keys), ``n``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = sent.value.number()
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        parts, held = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 ids, ends = _sequence(batch.column(0).slice(at, 2048).to_pylist(), number)
-                inside = (ids >= 0) & (ids < states)
-                both = inside[:-1] & inside[1:]
-                both[ends[:-1] - 1] = False  # no pair goes from one text to the next
-                found, n = np.unique(ids[:-1][both] * states + ids[1:][both], return_counts=True)
-                keys, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-                pairs = keys
-        for at in range(0, len(pairs), 100_000):
-            yield pa.RecordBatch.from_pydict({"pair": pairs[at:at + 100_000], "n": counts[at:at + 100_000]})
-
-    return map_batches(texts, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def fit_language_model(texts: DataFrame, frequent: int = 200_000, states: int = 1500,
-                       most_arcs: int = 1_000_000, pair_discount: float = 0.75
-                       ) -> tuple[Automaton, DataFrame]:
-    """Count the words of all texts (one column) and build the automaton.
-
-    ``frequent`` words have their root arcs in the automaton, the first
-    ``states`` of them are states, and the ``most_arcs`` most frequent pairs of
-    states are arcs. Returns it with the table of all word counts.
+                inside = np.ones(len(ids) - 1, bool)
+                inside[ends[:-1] - 1] = False  # no pair goes from one text to the next
+                parts.append((ids[:-1][inside], ids[1:][inside]))
+                held += len(ids)
+                if held > 2_000_000:
+                    yield from flush(parts)
+                    parts, held = [], 0
+        if parts:
+            yield from flush(parts)
+
+    def flush(parts: list) -> Iterator[pa.RecordBatch]:
+        found = _counted(*map(np.concatenate, zip(*parts, strict=True)))
+        for at in range(0, len(found[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000]) for c in found],
+                                             ["first", "second", "n"])
+
+    return map_batches(texts, run, "first long, second long, n long").groupBy("first", "second").agg(
+        F.sum("n").alias("n"))
+
+
+def _meet(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Join pairs with words; frequent words (numbers) are broadcast, as they would crowd one task."""
+    numbered = F.col(column) >= 0
+    return pairs.where(numbered).join(F.broadcast(words.where(numbered)), column).unionByName(
+        pairs.where(~numbered).join(words.where(~numbered), column))
+
+
+def fit_language_model(texts: DataFrame, frequent: int = 200_000, most_arcs: int = 1_000_000,
+                       pair_discount: float = 0.75) -> tuple[Automaton, DataFrame]:
+    """Count the words and word pairs of all texts (one column) and build the automaton.
+
+    Returns what every task gets, and the table of all arcs and of the other
+    words. ``frequent`` words and at most ``most_arcs`` arcs go to every task;
+    these two numbers change the speed only.
     """
+    spark = texts.sparkSession
     table = reliable_checkpoint(count_words(texts), "word-counts")
     totals = table.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")),
                        F.sum((F.col("n") == 2).cast("long"))).first()
     tokens, types, once, twice = (v or 0 for v in totals)
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    top = table.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    keys, counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    states = min(states, len(keys))
-    none = np.zeros(0)
-    model = Automaton(keys, counts, states, none, none, np.zeros(states), tokens, types, discount)
-    if states:
-        sent = texts.sparkSession.sparkContext.broadcast(model)
-        pairs = (_count_pairs(texts, sent, states).where("n > 1").orderBy(F.desc("n"), "pair")
-                 .limit(most_arcs).toPandas().sort_values("pair"))
-        model.arcs = pairs["pair"].to_numpy(np.int64)
-        first, second = np.divmod(model.arcs, states)
-        share = (pairs["n"].to_numpy() - pair_discount) / counts[first]
-        model.weights = np.log10(share)
-        left = 1 - np.bincount(first, share, states)
-        others = 1 - np.bincount(first, 10 ** model.root()[second], states)
-        model.failure = np.log10(np.maximum(left, 1e-9) / np.maximum(others, 1e-9))
-    return model, table
+    top = table.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    keys, counts = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
+    model = Automaton(keys, counts, tokens, types, discount, np.zeros(len(keys)),
+                      np.zeros(0, np.int64), np.zeros(0))
+    if not types:
+        return model, spark.createDataFrame([], "first long, second long, count long, value double")
+    pairs = reliable_checkpoint(_count_pairs(texts, spark.sparkContext.broadcast(model)), "word-pairs")
+    numbers = spark.createDataFrame(pa.table({"word": keys, "number": np.arange(len(keys))}))
+    words = table.join(F.broadcast(numbers), "word", "left").select(
+        F.coalesce("number", "word").alias("word"), "n",
+        ((F.col("n") - F.lit(discount)) / F.lit(float(tokens))).alias("root"))
+    rooted = _meet(pairs, "second", words.select(F.col("word").alias("second"), "root"))
+    # a word's pairs add up to its count, so the discount leaves the same share of each
+    left = F.lit(pair_discount) * F.count("*") / F.sum("n")
+    states = reliable_checkpoint(
+        rooted.groupBy("first").agg(F.sum("n").alias("total"),
+                                    F.log10(left / (1 - F.sum("root"))).alias("failure")), "word-states")
+    arcs = _meet(rooted, "first", states).select(
+        "first", "second", "n", (F.log10((F.col("n") - F.lit(pair_discount)) / F.col("total"))
+                                 - F.col("failure") - F.log10("root")).alias("value"))
+
+    known = states.where("first >= 0").select("first", "failure").toArrow()
+    model.failure[known["first"].to_numpy()] = known["failure"].to_numpy()
+    both = (F.col("first") >= 0) & (F.col("second") >= 0)
+    least, room = None, most_arcs
+    for n, count in pairs.where(both).groupBy("n").count().orderBy(F.desc("n")).collect():
+        room -= count
+        if room < 0:
+            break
+        least = n
+    if least:
+        near = arcs.where(both & (F.col("n") >= least)).toArrow()
+        code = near["first"].to_numpy() * len(keys) + near["second"].to_numpy()
+        order = np.argsort(code)
+        model.arcs, model.gains = code[order], near["value"].to_numpy()[order]
+    rare = words.where("word < 0").join(states.where("first < 0"), F.col("word") == F.col("first"), "left").select(
+        F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), F.col("n").alias("count"),
+        (F.log10("root") + F.coalesce("failure", F.lit(0.0))).alias("value"))
+    return model, arcs.select("first", "second", F.lit(0).cast("long").alias("count"), "value").unionByName(rare)
 
 
 def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: str = "doc_id",
@@ -167,15 +225,16 @@ def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: st
     """
     kind = dict(df.dtypes)[id_column]
     id_type = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
-    schema = pa.schema([("id", id_type), ("row", pa.int64()), ("word", pa.int64()), ("n", pa.int64()),
-                        ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                        ("score", pa.float64())])
+    own = pa.struct([("id", id_type), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
+                     ("score", pa.float64())])
+    schema = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64()),
+                        ("own", own)])
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = sent.value
-        number, root, states = automaton.number(), automaton.root(), automaton.states
-        plain = np.log10(automaton.counts + 1.0)
+        number, arcs = automaton.number(), automaton.arcs
+        way, plain = automaton.root() + automaton.failure, np.log10(automaton.counts + 1.0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -183,55 +242,50 @@ def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: st
                 ids, ends = _sequence(part.column(1).to_pylist(), number)
                 text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
                 known = ids >= 0
-                here = ids[known]
                 score, base = np.zeros(len(ids)), np.zeros(len(ids))
-                score[known], base[known] = root[here], plain[here]
-                state = np.append(-1, ids[:-1])  # the state is the last word, or the root
-                state[ends[:-1]] = -1
-                state[state >= states] = -1
-                on = np.flatnonzero(state >= 0)
-                if len(on):
-                    score[on] += automaton.failure[state[on]]
-                    near = on[(ids[on] >= 0) & (ids[on] < states)]
-                    arc = state[near] * states + ids[near]
-                    place = np.searchsorted(automaton.arcs, arc).clip(0, max(0, len(automaton.arcs) - 1))
-                    if len(automaton.arcs):
-                        hit = automaton.arcs[place] == arc
-                        score[near[hit]] = automaton.weights[place[hit]]
+                score[known], base[known] = way[ids[known]], plain[ids[known]]
+                asked = np.append(np.ones(len(ids) - 1, bool), False)
+                asked[ends - 1] = False  # a text starts at the root
+                if len(arcs):
+                    near = np.flatnonzero(asked[:-1] & known[:-1] & known[1:])
+                    arc = ids[near] * len(way) + ids[near + 1]
+                    place = np.searchsorted(arcs, arc).clip(0, len(arcs) - 1)
+                    hit = arcs[place] == arc
+                    score[near[hit]] += automaton.gains[place[hit]]
+                    asked[near[hit]] = False
                 sums = [np.bincount(text, x, len(ends)) for x in (known, base, score)]
                 rows = row + np.arange(len(ends))
                 row += len(ends)
-                # a text's own row has a number no word has, so that it joins with nothing
+                # a text's own row has a number no rare word has, so that it joins with nothing
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(rows), pa.array(rows), pa.array(np.full(len(ends), ALONE)),
+                    pa.array(np.zeros(len(ends), np.int64)),
+                    pa.StructArray.from_arrays([
+                        part.column(0).cast(id_type), pa.array(np.diff(ends, prepend=0)),
+                        pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                        fields=list(own))], schema=schema)
+                pair, rare = np.flatnonzero(asked), np.flatnonzero(~known)
+                of, first, second, n = _counted(
+                    text[np.append(pair, rare)], ids[np.append(pair, rare)],
+                    np.append(ids[pair + 1], np.full(len(rare), ALONE)))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(rows), pa.array(rows), pa.array(np.zeros(len(ends), np.int64)),
-                    pa.array(np.diff(ends, prepend=0)), pa.array(sums[0].astype(np.int64)),
-                    pa.array(sums[1]), pa.array(sums[2])], schema=schema)
-                rare = np.flatnonzero(~known)
-                if len(rare):
-                    order = rare[np.lexsort((ids[rare], text[rare]))]
-                    new = np.flatnonzero(np.append(True, (np.diff(ids[order]) != 0) | (np.diff(text[order]) != 0)))
-                    pick, none = order[new], np.zeros(len(new), np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        part.column(0).take(pa.array(text[pick])), pa.array(rows[text[pick]]),
-                        pa.array(ids[pick]), pa.array(np.diff(new, append=len(order))), pa.array(none),
-                        pa.array(none), pa.array(none.astype(float)), pa.array(none.astype(float))],
-                        schema=schema)
-
-    spark_schema = (f"id {kind}, row long, word long, n long, tokens long, known long, base double, "
-                    "score double")
-    parts = map_batches(df.select(id_column, text_column), run, spark_schema)
-    count = F.col("count")
-    unseen = F.lit(float(np.log10(max(model.discount * model.types, 1e-9) / max(1, model.tokens))))
-    root = F.when(count.isNull(), unseen).otherwise(
-        F.log10(count - F.lit(model.discount)) - F.lit(float(np.log10(max(1, model.tokens)))))
-    n = F.col("n")
+                    pa.array(rows[of]), pa.array(first), pa.array(second), pa.array(n),
+                    pa.nulls(len(of), own)], schema=schema)
+
+    parts = map_batches(
+        df.select(id_column, text_column), run, "row long, first long, second long, n long, "
+        f"own struct<id: {kind}, tokens: long, known: long, base: double, score: double>")
+    n, count, word = F.col("n"), F.col("count"), F.col("second") == F.lit(int(ALONE))
+    unseen = float(np.log10(max(model.discount * model.types, 1e-9) / max(1, model.tokens)))
     return (
-        parts.join(table.select("word", F.col("n").alias("count")), "word", "left")
-        .groupBy("id", "row").agg(
-            F.sum("tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(count.isNull(), 0).otherwise(n)).alias("n_known"),
-            F.sum(F.col("base") + n * F.log10(F.coalesce(count, F.lit(0)) + 1.0)).alias("base"),
-            F.sum(F.col("score") + F.when(n > 0, n * root).otherwise(0.0)).alias("score"))
+        parts.join(table, ["first", "second"], "left")
+        .groupBy("row").agg(
+            F.max("own.id").alias("id"), F.sum("own.tokens").alias("n_tokens"),
+            (F.sum("own.known") + F.sum(F.when(word & count.isNotNull(), n).otherwise(0))).alias("n_known"),
+            (F.sum("own.base") + F.sum(F.when(word, n * F.log10(F.coalesce(count, F.lit(0)) + 1.0))
+                                       .otherwise(0.0))).alias("base"),
+            (F.sum("own.score") + F.sum(n * F.coalesce("value", F.when(word, unseen).otherwise(0.0))))
+            .alias("score"))
         .select(F.col("id").alias(id_column), "n_tokens", "n_known",
                 F.lit(model.tokens).cast("long").alias("train_tokens"),
                 (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.types + 1))))
