@@ -110,6 +110,27 @@ def test_near_vectors_are_linked(spark):
     assert vector_duplicates.link_vectors(df.limit(0)).count() == 0
 
 
+def test_near_vectors_meet_across_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CLUSTER", 20)
+    rng = np.random.default_rng(8)
+    rows = vector_duplicates.unit(rng.normal(size=(6000, 32)))
+    aside = vector_duplicates.unit(rng.normal(size=(300, 32)))
+    aside = vector_duplicates.unit(aside - (aside * rows[:300]).sum(1)[:, None] * rows[:300])
+    cosine = rng.uniform(0.951, 0.97, (300, 1))
+    rows = np.vstack([rows, cosine * rows[:300] + np.sqrt(1 - cosine**2) * aside])
+    rows = np.vstack([rows, vector_duplicates.unit(rows[999] + rng.normal(size=(200, 32)) * 0.01)])
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    exact = (rows @ rows.T >= 0.95).sum(1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in vector_duplicates.link_vectors(df, wanted_recall=0).collect()}
+    assert all(found[i] <= n for i, n in enumerate(exact))
+    assert np.mean([found[i] / exact[i] for i in np.flatnonzero(exact[:6300])]) >= 0.95
+    # a large group does not hide that the links of all pairs are missing
+    packed, length = vector_duplicates.packed_vectors(df, vector_duplicates.unit, "vec_id", "embedding")
+    packed = packed.selectExpr("id", "vector", "1L as copies")
+    links = spark.createDataFrame([(i, int(n)) for i, n in enumerate(exact) if n > 1], "id long, links long")
+    assert vector_duplicates.audit_recall(packed, links, length, 0.95) < 0.5
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(0, 40), source) for i, source in enumerate(["a"] * 30 + ["b"] * 200 + [None] * 90)]
