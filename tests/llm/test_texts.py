@@ -81,6 +81,16 @@ def test_main_text(wrap):
     assert html_text.main_text(PAGE % (wrap % body)) == want
 
 
+def test_text_beside_the_longest_part():
+    long = "<p>" + "A sentence, and more of it. " * 20 + "</p>"
+    body = f"""<div><h1>The headline</h1><div class="text">{long * 4}
+        <p><a href="/y">A linked beginning, longer than the rest</a> of it.</p></div>
+        <div class="last"><h2>At last</h2><p>A short section, too.</p></div></div>"""
+    found = html_text.main_text(PAGE % body)
+    assert found.startswith("The headline A sentence,")
+    assert found.endswith("A linked beginning, longer than the rest of it. At last A short section, too.")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "only text"), (4, "u", "<nav>x</nav>"), (5, "u", "<p>a<"),
             (5, "u", "<p>a<")]

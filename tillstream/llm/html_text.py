@@ -3,8 +3,8 @@
 Text length and punctuation are summed over each root-to-leaf tag path of a
 page. The ratios (per text node) are smoothed along the page, fused and
 compared with a threshold; the paths above it are content. The element that
-holds most of their text is the article, and every block in it counts but
-those inside menus, adverts, forms and other furniture.
+holds all of their text and the headline is the article, and every block in it
+counts but those inside menus, adverts, forms and other furniture.
 """
 
 from __future__ import annotations
@@ -88,6 +88,14 @@ class Block:
     linked: int = 0
     text: str = ""
 
+    @property
+    def path(self) -> str:
+        """The tag path of the block, also where its text begins inside a link or other inline element."""
+        element = self.element
+        while element.tag in INLINE:
+            element = element.parent
+        return element.path
+
 
 def _marks(tag: str, rest: str) -> tuple[bool, bool]:
     """Whether an element is furniture, and whether only its name says so."""
@@ -184,19 +192,18 @@ def content_paths(blocks: list[Block]) -> set[str]:
     """Tag paths whose fused ratio of text and punctuation is above the threshold."""
     chars, marks, nodes = defaultdict(int), defaultdict(int), defaultdict(int)
     for b in blocks:
-        path = b.element.path
+        path = b.path
         chars[path] += max(0, len(b.text) - 2 * b.linked)
         marks[path] += len(PUNCTUATION.findall(b.text))
         nodes[path] += 1
-    ratio = [chars[b.element.path] / nodes[b.element.path]
-             * (1 + marks[b.element.path] / nodes[b.element.path]) for b in blocks]
+    ratio = [chars[b.path] / nodes[b.path] * (1 + marks[b.path] / nodes[b.path]) for b in blocks]
     smooth = [(ratio[max(0, i - 1)] + 2 * r + ratio[min(len(ratio) - 1, i + 1)]) / 4
               for i, r in enumerate(ratio)]
     fused = [(r * s) ** 0.5 for r, s in zip(ratio, smooth, strict=True)]
     mean = sum(fused) / len(fused)
     spread = (sum((x - mean) ** 2 for x in fused) / len(fused)) ** 0.5
     level = min(spread or mean, max(fused))
-    return {b.element.path for b, x in zip(blocks, fused, strict=True) if x >= level}
+    return {b.path for b, x in zip(blocks, fused, strict=True) if x >= level}
 
 
 def main_text(page: str | None) -> str:
@@ -230,7 +237,7 @@ def main_text(page: str | None) -> str:
     paths = content_paths(kept)
     weight, by_id = defaultdict(int), {}
     for b in kept:
-        if b.element.path in paths:
+        if b.path in paths:
             for e in _chain(b.element):
                 weight[id(e)] += len(b.text)
                 by_id[id(e)] = e
@@ -240,12 +247,15 @@ def main_text(page: str | None) -> str:
         most = max(weight[id(e)] for e in marked)
         chosen = {id(e) for e in marked if 2 * weight[id(e)] >= most}
         return " ".join(b.text for b in kept if any(id(e) in chosen for e in _chain(b.element)))
-    whole = max(weight.values())
-    depth = lambda e: e.path.count("/")
-    article = max((e for i, e in by_id.items() if weight[i] >= 0.9 * whole and e.tag not in INLINE
-                   and e.tag not in ("p", "li", "td")), key=depth)
+    content = [i for i, b in enumerate(kept) if b.path in paths]
+    headings = [(e.tag, i) for i, b in enumerate(kept[:content[-1]]) for e in _chain(b.element)
+                if HEADINGS.match(e.tag)]
+    needed = content + [i for _, i in sorted(headings)[:1]]  # the first heading of the highest level
+    chains = [{id(e) for e in _chain(kept[i].element)} for i in needed]
+    article = next(e for e in _chain(kept[needed[0]].element) if e.tag not in INLINE
+                   and e.tag not in ("p", "li", "td") and all(id(e) in c for c in chains))
     inside = [b for b in kept if any(e is article for e in _chain(b.element))]
-    return " ".join(b.text for b in inside if 2 * b.linked < len(b.text) or b.element.path in paths)
+    return " ".join(b.text for b in inside if 2 * b.linked < len(b.text) or b.path in paths)
 
 
 def extract_text(df: DataFrame, id_column: str = "page_id", url_column: str = "url",
