@@ -3,8 +3,9 @@
 Terms that go with toxic labels become voters: whole words (a lexicon) and
 word beginnings (patterns that also meet unseen forms). A generative label
 model estimates how often each voter speaks up in toxic and in clean texts,
-and how far voters repeat each other. Its posterior labels train a linear
-classifier over the terms, which then scores any text.
+and how far voters repeat each other. The given labels, softened by its
+posterior ones, train a linear classifier over the terms, which then scores any
+text.
 """
 
 from __future__ import annotations
