@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import html_text, language_model, mixing, ngram_join, pieces, token_counts, top_k, toxicity, vector_duplicates, warc
+from tillstream.llm import (html_text, language_model, mixing, ngram_join, packing, pieces, ranked_search, token_counts,
+                            top_k, toxicity, vector_duplicates, warc)
 from tillstream.llm.arrow import read_table
 
 
@@ -83,3 +84,15 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 of 100 four-word n-grams."""
     return ngram_join.link_texts(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens, with a checksum of each piece's ids."""
+    pieces_of = packing.pack_documents(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+    return pieces_of.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
