@@ -76,4 +76,4 @@ def reliable_checkpoint(df, name: str = "stage"):
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # known, so no file is opened for it
