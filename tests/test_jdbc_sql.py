@@ -28,3 +28,10 @@ def test_tables_have_keys_and_write_time_defaults():
     assert "product_id TEXT UNIQUE" in ddl and "store_id TEXT UNIQUE" in ddl
     assert ddl.count("DEFAULT NOW()") == 4
     assert "PRIMARY KEY (pipeline_id, table_name, batch_id)" in ddl
+
+
+def test_one_batch_is_applied_to_all_tables():
+    statements = jdbc.batch_statements("p; DROP", {
+        "total_revenue": ["id", "revenue", "quantity"], "store_sales": ["store_id", "quantity", "revenue"]})
+    assert [s.split(" (")[0] for s in statements] == ["INSERT INTO total_revenue", "INSERT INTO store_sales"]
+    assert "DROP" not in " ".join(statements) and "ON CONFLICT (store_id)" in statements[1]

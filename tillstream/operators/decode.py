@@ -164,6 +164,44 @@ def fail_on_rejected(parsed: DataFrame) -> None:
                          f"rejected: {row['reason']}")
 
 
+def repair_values(messages: DataFrame) -> DataFrame:
+    """Rewrite the values of messages so that small mistakes no longer count.
+
+    Field names match whatever their ASCII case, and of fields that then share a name
+    the last in the message wins. Other fields are dropped, and so is a date that cannot
+    be read. Values that are no JSON object become null.
+    """
+    entries = F.map_entries(F.from_json(F.col("value").cast("string"), "map<string,string>", _JSON_OPTIONS))
+    # a barrier as in parse_messages: the message is parsed once, not for each field
+    found = messages.select("*", F.explode(F.array(F.struct(entries.alias("entries")))).alias("_p"))
+
+    def last(name: str) -> Column:
+        upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+        same = F.filter("_p.entries", lambda e: F.translate(e["key"], upper, lower) == name.lower())
+        return F.try_element_at(same, F.lit(-1))["value"]
+
+    fields = {name: last(name) for name in TRANSACTION_FIELDS}
+    date = fields["transactionDate"]
+    fields["transactionDate"] = F.when(parse_instant(date).isNotNull(), date)
+    value = F.when(F.col("_p.entries").isNotNull(),
+                   F.to_json(F.struct(*(column.alias(name) for name, column in fields.items()))))
+    return found.select(*(value.cast("binary").alias(c) if c == "value" else c for c in messages.columns))
+
+
+def replay_rejected(messages: DataFrame) -> DataFrame:
+    """Every rejected message with its ``reason``, decoded again under lenient rules.
+
+    Returns Kafka's columns with the raw ``value``, ``reason``, ``repaired`` and the 11
+    transaction fields, which are null unless the message is repaired.
+    """
+    rejected = parse_messages(messages).filter(F.col("outcome").isin(*REJECT_REASONS)).select(
+        *messages.columns, F.col("outcome").alias("reason"), F.col("value").alias("_raw"))
+    again = parse_messages(repair_values(rejected))
+    repaired = F.col("outcome") == ACCEPTED
+    return again.select(*(F.col("_raw").alias(c) if c == "value" else c for c in messages.columns), "reason",
+                        repaired.alias("repaired"), *(F.when(repaired, F.col(f)).alias(f) for f in TRANSACTION_FIELDS))
+
+
 def topic_sales_lines(messages: DataFrame) -> DataFrame:
     """Accepted messages as sales lines, in the topic's arrival order."""
     return sales_lines(decode_transactions(messages), order=TOPIC_ORDER)

@@ -18,20 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators import decode as D
 from tillstream.operators.encode import encode_transactions
 from tillstream.operators.lines import sales_lines
-from tillstream.operators.merge import upsert_totals
-from tillstream.operators.running import revenue_history
 from tillstream.operators.totals import result_report
 from tillstream.operators.validate import is_countable
 from tillstream.plans.cleaned import utc_date
 from tillstream.schemas import KAFKA_SCHEMA, TRANSACTION_FIELDS
-from tillstream.session import new_work_dir
+from tillstream.session import new_work_dir, reliable_checkpoint
 from tillstream.sources.generator import generate_transactions as _generate
 from tillstream.sources.store import BACKFILL, FolderTables
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import as_topic_messages, folder_stream, replay, time_slices
-from tillstream.streaming import aggregates as G
 from tillstream.streaming.runner import start
-from tillstream.streaming.writers import SalesWriter
+from tillstream.streaming.writers import COUNTS_SCHEMA, RESULT_TABLES, SalesWriter, result_writers
 
 TOPIC = "sales_transactions"
 
@@ -88,9 +85,8 @@ def start_sales_job(topic_stream: DataFrame, tables: FolderTables, checkpoints:
     has read what is there.
     """
     tables.ensure_tables()
-    for result, table in (("total", "total_revenue"), ("product", "product_sales"), ("store", "store_sales")):
-        if result in results:
-            tables.claim(table, checkpoints)
+    for result in results:
+        tables.claim(RESULT_TABLES[result], checkpoints)
     return start(topic_stream, SalesWriter(tables, results, on_invalid, quarantine), f"{checkpoints}/sales",
                  available_now=every is None, processing_time=every)
 
@@ -169,30 +165,89 @@ def store_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topic_job(spark, tables_dir, "store_sales_job", ("store",)).read("store_sales")
 
 
-def backfill(tables: FolderTables, lines: DataFrame) -> None:
-    """Fill the three result tables from sales lines, before any stream continues them."""
+def fingerprint(rows: DataFrame) -> str:
+    """A name for the contents of ``rows``, whatever their order and partitions."""
+    count, digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{count} rows {digest}"
+
+
+def backfill(tables: FolderTables, lines: DataFrame, name: str | None = None,
+             results=("total", "product", "store")) -> None:
+    """Add sales lines to the result tables, before any stream continues them.
+
+    Backfills are known by ``name``, by default a fingerprint of their lines: one that is
+    repeated, or run again after it was interrupted, counts once, and one with another
+    name continues the tables. Once a stream has written to them, new sales have to come
+    through the stream, and a new backfill is refused.
+    """
     tables.ensure_tables()
-    sums = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
-                     F.sum("amount").alias("a")).collect()[0]
-    history = revenue_history(lines).select(
-        "id", "revenue", "quantity", F.current_timestamp().alias("transaction_time"))
-    tables.append("total_revenue", BACKFILL, history, last_id=int(sums["n"]),
-                  quantity=int(sums["q"] or 0), amount=str(sums["a"] or 0))
-    products = G.product_updates(lines)
-    tables.replace("product_sales", BACKFILL, upsert_totals(tables.read("product_sales"), products,
-                                                     "product_id", name="product_name"))
-    stores = G.store_updates(lines)
-    tables.replace("store_sales", BACKFILL, upsert_totals(tables.read("store_sales"), stores,
-                                                          "store_id"))
+    name = f"backfill of {name or fingerprint(lines)}"
+    ledgers = [tables.ledger(RESULT_TABLES[result]) for result in results]
+    states = [ledger.agg(F.max("batch_id").alias("last"),
+                         F.max(F.when(F.col("pipeline") == name, F.col("batch_id"))).alias("own")).first()
+              for ledger in ledgers]
+    if all(state["own"] is not None for state in states):
+        return
+    last = max(BACKFILL - 1 if state["last"] is None else state["last"] for state in states)
+    if last >= 0:
+        raise ValueError("a stream has continued these tables: new sales have to come through it")
+    known = [state["own"] for state in states if state["own"] is not None]
+    number = known[0] if known else max(last, BACKFILL - 1) + 1
+    for totals, write in result_writers(FolderTables(tables.spark, tables.root, name), results):
+        write(totals(lines), number)
 
 
 def archive_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch backfill of the three result tables from the archive; returns their report."""
     tables = FolderTables(spark, f"{new_work_dir(spark, 'archive_backfill_job')}/tables")
-    backfill(tables, sales_lines(read_table(spark, tables_dir, "sale_events")))
+    backfill(tables, sales_lines(read_table(spark, tables_dir, "sale_events")), "the archive")
     return report_tables(tables)
 
 
+def backfill_then_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the archive into the result tables, then let the topic's stream continue them."""
+    work = new_work_dir(spark, "backfill_then_stream_job")
+    tables = FolderTables(spark, f"{work}/tables")
+    results = ("total", "product", "store", "counts")
+    backfill(tables, sales_lines(read_table(spark, tables_dir, "sale_events")), "the archive", results)
+    _replay_topic(spark, tables_dir, work, lambda messages: run_sales_job(
+        messages, tables, f"{work}/checkpoint", results=results, quarantine=f"{work}/quarantine"))
+    total = tables.read("total_revenue").agg(F.max("id").alias("sales")).select(
+        F.lit("total").alias("result"), F.lit(None).cast("string").alias("key_id"), "sales")
+    counts = tables.read("sale_counts", COUNTS_SCHEMA).unionByName(total).select(
+        F.col("result").alias("_result"), F.col("key_id").alias("_key"), "sales")
+    report = report_tables(tables)
+    return report.join(counts, (F.col("result") == F.col("_result")) & F.col("key_id").eqNullSafe(F.col("_key"))).select(
+        "result", "key_id", "product_name", "sales", "quantity", "revenue")
+
+
+def replay_quarantine(tables: FolderTables, messages: DataFrame) -> None:
+    """Repair what can be repaired of the rejected ``messages``; the rest stays in quarantine, bytes included.
+
+    Repaired transactions are added to the table ``repaired`` once, however often the
+    same messages are replayed.
+    """
+    position = ["topic", "partition", "offset"]
+    found = reliable_checkpoint(D.replay_rejected(messages), "replay")
+    schema = found.schema
+    last = tables.last_commit("repaired")
+    number = last["batch_id"] + 1 if last else 0
+    known = tables.read("repaired", schema, append=True).select(*position)
+    others = tables.read("quarantine", schema).join(found.select(*position), position, "left_anti").select(*schema.names)
+    tables.replace("quarantine", number, found.filter(~F.col("repaired")).unionByName(others))
+    tables.append("repaired", number, found.filter("repaired").join(known, position, "left_anti").select(*schema.names))
+
+
+def quarantine_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the topic's rejected messages again under lenient rules; one row per rejected message."""
+    tables = FolderTables(spark, f"{new_work_dir(spark, 'quarantine_replay_job')}/tables")
+    messages = read_table(spark, tables_dir, "txn_messages")
+    replay_quarantine(tables, messages)
+    schema = D.replay_rejected(messages).schema
+    return tables.read("repaired", schema, append=True).unionByName(tables.read("quarantine", schema)).select(
+        "partition", "offset", "timestamp", "reason", "repaired", *TRANSACTION_FIELDS)
+
+
 def topic_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode countable archive rows, publish them, stream them back and decode."""
     work = new_work_dir(spark, "topic_roundtrip")

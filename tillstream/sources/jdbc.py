@@ -2,8 +2,8 @@
 
 Executors write each batch to a staging table with Spark's JDBC writer
 (batched inserts, a bounded number of connections). The driver then runs one
-transaction that records the batch in a ledger table and applies the batch
-with one set-based statement: an append for the revenue history, an
+transaction that records the batch in a ledger table and applies it to all
+three tables with one set-based statement each: an append for the revenue history, an
 ``INSERT ... ON CONFLICT DO UPDATE`` for the product and store totals (the
 product name is never updated). A batch already in the ledger is skipped, so
 a retried or re-delivered micro-batch changes nothing. Staging rows are
@@ -15,9 +15,16 @@ driver-side transaction goes through the JVM's ``DriverManager``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream.functions.money import to_revenue
+from tillstream.sources.store import KEYS, with_retries
 
-from tillstream.sources.store import with_retries
+ALL_TABLES = "all"
+"""The ledger's name for a batch that is applied to all result tables at once."""
 
 # Table definitions: surrogate id, unique business key, write time default.
 CREATE_TABLES_SQL = (
@@ -77,6 +84,21 @@ def upsert_sql(table: str, key: str, columns: list[str], update: list[str], stag
             f"ON CONFLICT ({key}) DO UPDATE SET {sets}")
 
 
+def staging_table(table: str, pipeline_id: str) -> str:
+    """A staging table of one pipeline, named by letters and digits alone."""
+    return f"stage_{table}_{hashlib.md5(pipeline_id.encode()).hexdigest()[:12]}"
+
+
+def batch_statements(pipeline_id: str, columns: dict[str, list[str]]) -> list[str]:
+    """The statements that apply a staged batch to its tables (table to staged columns)."""
+    statements = []
+    for table, names in columns.items():
+        staging = staging_table(table, pipeline_id)
+        statements.append(upsert_sql(table, KEYS[table][0], names, ["quantity", "revenue"], staging)
+                          if table in KEYS else append_sql(table, names, staging))
+    return statements
+
+
 class JdbcTables:
     """The three result tables in a PostgreSQL database."""
 
@@ -88,8 +110,8 @@ class JdbcTables:
         self.write_options = {**self.properties, "batchsize": str(batch_size),
                               "numPartitions": str(connections)}
 
-    def _claim_and_apply(self, claim: str, apply: str) -> bool:
-        """Run ``apply`` only if ``claim`` (the ledger insert) inserted a row; one transaction."""
+    def _transaction(self, statements: list[str], claim: str | None = None) -> bool:
+        """Run all statements or none; none if ``claim`` (the ledger insert) inserts no row."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
@@ -98,32 +120,13 @@ class JdbcTables:
         try:
             conn.setAutoCommit(False)
             stmt = conn.createStatement()
-            if stmt.executeUpdate(claim) == 0:
+            if claim and stmt.executeUpdate(claim) == 0:
                 conn.rollback()
                 return False
-            stmt.executeUpdate(apply)
-            conn.commit()
-            return True
-        except Exception:
-            conn.rollback()
-            raise
-        finally:
-            conn.close()
-
-    def _transaction(self, statements: list[str]) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k, v in self.properties.items():
-            props.setProperty(k, v)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
-        try:
-            conn.setAutoCommit(False)
-            counts = []
-            stmt = conn.createStatement()
             for sql in statements:
-                counts.append(stmt.executeUpdate(sql))
+                stmt.executeUpdate(sql)
             conn.commit()
-            return counts
+            return True
         except Exception:
             conn.rollback()
             raise
@@ -133,33 +136,38 @@ class JdbcTables:
     def ensure_tables(self) -> None:
         with_retries(lambda: self._transaction(list(CREATE_TABLES_SQL)))
 
-    def _stage(self, rows: DataFrame, table: str) -> str:
-        staging = f"stage_{table}_{self.pipeline_id}".replace("-", "_").lower()
-        with_retries(lambda: rows.write.mode("overwrite").jdbc(
-            self.url, staging, properties=self.write_options))
-        return staging
-
-    def append_history(self, batch_id: int, rows: DataFrame, last_id: int, quantity: int,
-                       amount: str) -> None:
-        """Append history rows (id, revenue, quantity) and the carried totals in one commit."""
-        staging = self._stage(rows.select("id", "revenue", "quantity"), "total_revenue")
-        with_retries(lambda: self._claim_and_apply(
-            ledger_insert_sql(self.pipeline_id, "total_revenue", batch_id, last_id, quantity,
-                              amount),
-            append_sql("total_revenue", ["id", "revenue", "quantity"], staging)))
-
-    def upsert_products(self, batch_id: int, rows: DataFrame) -> None:
-        """Upsert absolute product totals (product_id, product_name, quantity, revenue)."""
-        cols = ["product_id", "product_name", "quantity", "revenue"]
-        staging = self._stage(rows.select(*cols), "product_sales")
-        with_retries(lambda: self._claim_and_apply(
-            ledger_insert_sql(self.pipeline_id, "product_sales", batch_id),
-            upsert_sql("product_sales", "product_id", cols, ["quantity", "revenue"], staging)))
-
-    def upsert_stores(self, batch_id: int, rows: DataFrame) -> None:
-        """Upsert absolute store totals (store_id, quantity, revenue)."""
-        cols = ["store_id", "quantity", "revenue"]
-        staging = self._stage(rows.select(*cols), "store_sales")
-        with_retries(lambda: self._claim_and_apply(
-            ledger_insert_sql(self.pipeline_id, "store_sales", batch_id),
-            upsert_sql("store_sales", "store_id", cols, ["quantity", "revenue"], staging)))
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def _ledger(self) -> DataFrame:
+        return self.read("sales_ledger").filter(F.col("table_name") == ALL_TABLES)
+
+    def claim(self, table: str, pipeline: str) -> None:
+        """Commit under ``pipeline`` from now on; an error if the tables hold another's batches."""
+        other = self._ledger().filter(F.col("pipeline_id") != pipeline).first()
+        if other is not None:
+            raise ValueError(f"{table} holds results of {other['pipeline_id']}: continue with that one, "
+                             "or start with new tables")
+        self.pipeline_id = pipeline
+
+    def batch_state(self, table: str, batch_id: int):
+        """(is ``batch_id`` committed, ledger row of the latest batch before it) in one read."""
+        row = self._ledger().filter(F.col("pipeline_id") == self.pipeline_id).agg(
+            F.max(F.when(F.col("batch_id") == batch_id, F.lit(True))).alias("done"),
+            F.max_by(F.struct("batch_id", "last_id", "quantity", F.col("amount").cast("string").alias("amount")),
+                     F.when(F.col("batch_id") < batch_id, F.col("batch_id"))).alias("last")).first()
+        return bool(row["done"]), row["last"]
+
+    def write_batch(self, batch_id: int, history: DataFrame, totals: dict[str, DataFrame], last_id: int,
+                    quantity: int, amount: str) -> bool:
+        """Stage history rows and changed totals, then apply all in one transaction; False when done before."""
+        staged = {"total_revenue": history.select("id", "revenue", "quantity")}
+        for table, rows in totals.items():
+            columns = [c for c in KEYS[table] if c]
+            staged[table] = rows.select(*columns, "quantity", to_revenue("amount").alias("revenue"))
+        for table, rows in staged.items():
+            with_retries(lambda t=table, r=rows: r.write.mode("overwrite").jdbc(
+                self.url, staging_table(t, self.pipeline_id), properties=self.write_options))
+        claim = ledger_insert_sql(self.pipeline_id, ALL_TABLES, batch_id, last_id, quantity, amount)
+        return with_retries(lambda: self._transaction(
+            batch_statements(self.pipeline_id, {t: r.columns for t, r in staged.items()}), claim))

@@ -18,13 +18,16 @@ totals that the next batch continues from.
 
 from __future__ import annotations
 
+import re
 import time
 
+from py4j.protocol import Py4JError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.operators.merge import upsert_totals
 from tillstream.schemas import PRODUCT_SALES_SCHEMA, STORE_SALES_SCHEMA, TOTAL_REVENUE_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([
@@ -40,20 +43,47 @@ LEDGER_SCHEMA = T.StructType([
 APPEND_TABLES = {"total_revenue": TOTAL_REVENUE_SCHEMA}
 KEYED_TABLES = {"product_sales": PRODUCT_SALES_SCHEMA, "store_sales": STORE_SALES_SCHEMA}
 
-# Commits that come before all batches of a stream: empty tables, then a backfill.
-EMPTY, BACKFILL = -2, -1
+# Key and name columns of the keyed tables.
+KEYS = {"product_sales": ("product_id", "product_name"), "store_sales": ("store_id", None)}
+
+# Commits that come before all batches of a stream: empty tables, then backfills, numbered from the second on.
+EMPTY, BACKFILL = -(1 << 40), -(1 << 39)
 
 # Attempts of one commit before the error is raised: the first and five retries.
 MAX_ATTEMPTS = 6
 
 
+# Classes of SQL states that a repeated write meets again: wrong data, a taken key, a wrong statement.
+LASTING_STATES = ("22", "23", "42")
+
+
+def sql_state(error: BaseException) -> str | None:
+    """The SQL state that Spark or a database driver gave an error, if any."""
+    named = re.search(r"SQLSTATE: (\w{5})", str(error))
+    if named:
+        return named.group(1)
+    cause = getattr(error, "java_exception", None)
+    while cause is not None:
+        try:
+            return cause.getSQLState()
+        except (AttributeError, TypeError, Py4JError):  # not a database's error
+            cause = cause.getCause()
+    return None
+
+
+def may_pass(error: Exception) -> bool:
+    """Whether the same write can succeed later: not if its data, keys or statement are wrong."""
+    return not (isinstance(error, (AnalysisException, ValueError, TypeError))
+                or (sql_state(error) or "").startswith(LASTING_STATES))
+
+
 def with_retries(action, attempts: int = MAX_ATTEMPTS, wait_seconds: float = 0.2):
-    """Run ``action`` (an idempotent write) up to ``attempts`` times."""
+    """Run ``action`` (an idempotent write) up to ``attempts`` times, unless its error would last."""
     for attempt in range(1, attempts + 1):
         try:
             return action()
-        except Exception:
-            if attempt == attempts:
+        except Exception as error:
+            if attempt == attempts or not may_pass(error):
                 raise
             time.sleep(wait_seconds * attempt)
     return None
@@ -187,3 +217,41 @@ class FolderTables:
         with_retries(lambda: self._write_batch(table, batch_id, snapshot))
         with_retries(lambda: self._commit(table, batch_id))
         return True
+
+
+class FolderDatabase(FolderTables):
+    """Result tables that one ledger row commits together: a database without a server.
+
+    It takes the place of ``jdbc.JdbcTables`` and keeps its rules: ids and keys are
+    unique, a stored name never changes, and a batch reaches all tables or none.
+    """
+
+    def ledger_path(self, table: str) -> str:
+        return f"{self.root}/_ledger/results"
+
+    def ensure_tables(self) -> None:
+        if self.last_commit("total_revenue") is None:
+            for table, schema in {**APPEND_TABLES, **KEYED_TABLES}.items():
+                with_retries(lambda t=table, s=schema: self._write_batch(t, EMPTY, self.spark.createDataFrame([], s)))
+            self._commit("results", EMPTY)
+
+    def write_batch(self, batch_id: int, history: DataFrame, totals: dict[str, DataFrame], last_id: int,
+                    quantity: int, amount: str) -> bool:
+        """Write history rows and changed totals as one batch; False when it is already there.
+
+        ``totals`` has, for each keyed table, the key, the name if any, and the all-time
+        ``quantity`` and ``amount`` of the keys to insert or overwrite.
+        """
+        if self.is_committed("total_revenue", batch_id):
+            return False
+        staged = {"total_revenue": history.withColumn("transaction_time", F.current_timestamp())}
+        for table, rows in totals.items():
+            key, name = KEYS[table]
+            taken = rows.groupBy(key).count().where("count > 1").first()
+            if taken:
+                raise ValueError(f"{table}: {key} {taken[key]!r} stands twice in batch {batch_id}")
+            staged[table] = upsert_totals(self.read(table, before=batch_id), rows, key, name=name)
+        for table, rows in staged.items():
+            with_retries(lambda t=table, r=rows: self._write_batch(t, batch_id, r))
+        with_retries(lambda: self._commit("results", batch_id, 0, last_id, quantity, amount))
+        return True

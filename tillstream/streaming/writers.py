@@ -21,7 +21,7 @@ from tillstream.operators.lines import sales_lines
 from tillstream.operators.merge import upsert_totals
 from tillstream.operators.running import running_totals
 from tillstream.operators.totals import first_seen
-from tillstream.sources.store import FolderTables
+from tillstream.sources.store import KEYS, FolderTables
 from tillstream.streaming.aggregates import product_updates, store_updates
 
 TOTAL_SNAPSHOT_SCHEMA = T.StructType([
@@ -62,6 +62,21 @@ class KeyedTotalsWriter:
         self.tables.replace(self.table, batch_id, merged, checked=True)
 
 
+def continue_totals(lines: DataFrame, last) -> tuple[DataFrame, dict]:
+    """History rows for ``lines`` after the ledger row ``last``, and what the next batch continues from."""
+    base_id = int(last["last_id"] or 0) if last else 0
+    base_q = int(last["quantity"] or 0) if last else 0
+    base_a = Decimal(last["amount"]) if last and last["amount"] else Decimal(0)
+    sums = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
+                     F.sum("amount").alias("a")).collect()[0]
+    rows = running_totals(lines).select(
+        (F.col("seq") + F.lit(base_id)).alias("id"),
+        to_revenue(F.col("amount") + F.lit(str(base_a)).cast(money_type())).alias("revenue"),
+        (F.col("quantity") + F.lit(base_q)).cast("bigint").alias("quantity"))
+    return rows, {"last_id": base_id + int(sums["n"]), "quantity": base_q + int(sums["q"] or 0),
+                  "amount": str(base_a + (sums["a"] or Decimal(0)))}
+
+
 class HistoryWriter:
     """Appends one running-total row per line, continuing ids and totals.
 
@@ -76,26 +91,85 @@ class HistoryWriter:
         done, last = self.tables.batch_state(self.table, batch_id)
         if done:
             return
-        base_id = int(last["last_id"] or 0) if last else 0
-        base_q = int(last["quantity"] or 0) if last else 0
-        base_a = Decimal(last["amount"]) if last and last["amount"] else Decimal(0)
-        sums = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
-                         F.sum("amount").alias("a")).collect()[0]
-        running = running_totals(lines)
-        rows = running.select(
-            (F.col("seq") + F.lit(base_id)).alias("id"),
-            to_revenue(F.col("amount") + F.lit(str(base_a)).cast(money_type())).alias("revenue"),
-            (F.col("quantity") + F.lit(base_q)).cast("bigint").alias("quantity"),
-            F.current_timestamp().alias("transaction_time"))
-        self.tables.append(self.table, batch_id, rows, checked=True,
-                           last_id=base_id + int(sums["n"]),
-                           quantity=base_q + int(sums["q"] or 0),
-                           amount=str(base_a + (sums["a"] or Decimal(0))))
+        rows, carried = continue_totals(lines, last)
+        self.tables.append(self.table, batch_id, rows.withColumn("transaction_time", F.current_timestamp()),
+                           checked=True, **carried)
+
+
+class DatabaseWriter:
+    """Writes each batch of lines to all three result tables in one transaction.
+
+    ``database`` is a ``JdbcTables`` or a ``FolderDatabase``. Totals are written as
+    all-time values, so they overwrite, and only for the keys that a batch changes.
+    """
+
+    def __init__(self, database):
+        self.database = database
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        done, last = self.database.batch_state("total_revenue", batch_id)
+        if done:
+            return
+        history, carried = continue_totals(lines, last)
+        totals = {"product_sales": product_updates(lines), "store_sales": store_updates(lines)}
+        self.database.write_batch(batch_id, history, {
+            table: self._all_time(rows, table) for table, rows in totals.items()}, **carried)
+
+    def _all_time(self, rows: DataFrame, table: str) -> DataFrame:
+        key, name = KEYS[table]
+        stored = self.database.read(table).select(
+            F.col(key).alias("_key"), F.col("quantity").alias("_quantity"), F.col("revenue").alias("_revenue"))
+        return rows.join(stored, F.col(key) == F.col("_key"), "left").select(
+            key, *([name] if name else []),
+            (F.col("quantity") + F.coalesce("_quantity", F.lit(0))).alias("quantity"),
+            (F.col("amount") + F.coalesce(F.col("_revenue").cast(money_type()), F.lit(0))).cast(money_type()).alias("amount"))
+
+
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("result", T.StringType()),
+    T.StructField("key_id", T.StringType()),
+    T.StructField("sales", T.LongType()),
+])
+
+
+class CountsWriter:
+    """Keeps how many sales each product and each store has had."""
+
+    def __init__(self, tables: FolderTables, table: str = "sale_counts"):
+        self.tables, self.table = tables, table
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        if self.tables.is_committed(self.table, batch_id):
+            return
+        keys = F.array(*(F.struct(F.lit(result).alias("result"), F.col(key).alias("key_id"))
+                         for result, key in (("product", "product_id"), ("store", "store_id"))))
+        new = lines.select(F.explode(keys).alias("k")).groupBy("k.result", "k.key_id").agg(F.count("*").alias("sales"))
+        counts = self.tables.read(self.table, COUNTS_SCHEMA, before=batch_id).unionByName(new)
+        self.tables.replace(self.table, batch_id, counts.groupBy("result", "key_id").agg(F.sum("sales").alias("sales")),
+                            checked=True)
+
+
+RESULT_TABLES = {"total": "total_revenue", "product": "product_sales", "store": "store_sales", "counts": "sale_counts"}
+"""The table that holds each result of the sales job."""
+
+
+def result_writers(tables, results) -> list[tuple]:
+    """Per result: what it takes from a batch of lines, and its writer."""
+    if hasattr(tables, "write_batch"):  # a database takes all results at once
+        return [(lambda lines: lines, DatabaseWriter(tables))]
+    writers = {
+        "total": (lambda lines: lines, HistoryWriter(tables)),
+        "product": (product_updates, KeyedTotalsWriter(tables, "product_sales", "product_id", "product_name", add=True)),
+        "store": (store_updates, KeyedTotalsWriter(tables, "store_sales", "store_id", add=True)),
+        "counts": (lambda lines: lines, CountsWriter(tables)),
+    }
+    return [writers[result] for result in results]
 
 
 class SalesWriter:
     """Feeds the result tables and the quarantine folder from one decoding of each batch.
 
+    A database (see ``DatabaseWriter``) gets all results of a batch in one transaction.
     With ``on_invalid="fail"`` a batch with a rejected message stops the stream
     before anything of it is written.
     """
@@ -103,13 +177,7 @@ class SalesWriter:
     def __init__(self, tables: FolderTables, results=("total", "product", "store"),
                  on_invalid: str = "quarantine", quarantine: str | None = None):
         self.on_invalid, self.quarantine = on_invalid, quarantine
-        writers = {
-            "total": (lambda lines: lines, HistoryWriter(tables)),
-            "product": (product_updates, KeyedTotalsWriter(tables, "product_sales", "product_id",
-                                                           "product_name", add=True)),
-            "store": (store_updates, KeyedTotalsWriter(tables, "store_sales", "store_id", add=True)),
-        }
-        self.writers = [writers[result] for result in results]
+        self.writers = result_writers(tables, results)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(messages).persist()
