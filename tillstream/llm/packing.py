@@ -12,7 +12,7 @@ powers of two, so nothing is padded.
 from __future__ import annotations
 
 import json
-import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,79 +27,64 @@ from tillstream.llm.places import place_rows
 from tillstream.llm.token_counts import ship
 from tillstream.session import reliable_checkpoint
 
+ZIP = "zstd"
+"""How ids are packed between the stages."""
+
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 TAIL = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
 """Marks after a word, which never share a token with it. An apostrophe may begin a contraction."""
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Token ids of texts, remembering words, for vocabularies that drop white space.
 
-    Such vocabularies encode each word by itself. Others encode whole texts.
+    Such vocabularies encode each word by itself; others encode whole texts. As a
+    dictionary it holds the packed ids of words. When ``memo`` words are known they
+    become the old ones, of which only those that occur again are kept.
     """
 
-    def __init__(self, path: str, memo: int = 600_000):
+    def __init__(self, path: str, memo: int = 500_000):
+        super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         steps = spec.get("pre_tokenizer") or {}
         steps = steps.get("pretokenizers", [steps])
-        self.suffix = spec["model"].get("end_of_word_suffix")
-        self.by_word = bool(self.suffix) and steps[0].get("behavior") == "Removed" and steps[0].get("invert")
-        self.table = LOWER if "Lowercase" in json.dumps(spec.get("normalizer")) else None
+        self.by_word = steps[0].get("behavior") == "Removed" and bool(steps[0].get("invert"))
+        self.lowers = "Lowercase" in json.dumps(spec.get("normalizer"))
         self.special = [t["content"].encode() for t in spec["added_tokens"]]
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        self.width = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
-        self.ends = np.zeros(size, bool)
-        if self.by_word:
-            self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(self.suffix)]] = True
-        self.memo, self.limit = {}, memo
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.width).tobytes() for e in found]
-
-    def _letters(self, words: list[bytes]) -> list[bytes]:
-        """Ids of words that hold letters only: each has one token that ends a word."""
-        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, self.width)
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) != len(words):  # the vocabulary takes some character for no letter
-            return self._whole_words(words)
-        return [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = words - self.memo.keys()
-        if len(self.memo) + len(new) > self.limit:
-            self.memo.clear()
-            new = words
-        words = [w for w in new if w.isalpha()]
-        self._remember(words, self._letters)
-        marked = {w: w.rstrip(TAIL) for w in new.difference(words)}
-        marked = {w: stem for w, stem in marked.items() if stem and stem.decode().isalpha()}
-        self._remember(set(marked.values()) - self.memo.keys(), self._letters)
-        others = new.difference(words, marked) | {w[len(stem):] for w, stem in marked.items()}
-        self._remember(others - self.memo.keys(), self._whole_words)
-        memo = self.memo
-        memo.update([(w, memo[stem] + memo[w[len(stem):]]) for w, stem in marked.items() if w != stem])
-
-    def _remember(self, words, encode) -> None:
-        words = list(words)
-        for at in range(0, len(words), 4096):
-            self.memo.update(zip(words[at:at + 4096], encode(words[at:at + 4096]), strict=True))
-
-    def _whole_words(self, words: list[bytes]) -> list[bytes]:
-        return self._whole([w.decode() for w in words])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed ids of UTF-8 texts, without tokens added at their ends."""
-        if not self.by_word:
-            return self._whole([t.decode() for t in texts])
-        plain = [not any(s in t for s in self.special) for t in texts]
-        split = [(t.translate(self.table) if self.table else t).split() if ok else []
-                 for t, ok in zip(texts, plain, strict=True)]
-        self._learn(set().union(*split))
-        return [b"".join(map(self.memo.__getitem__, words)) if ok else self._whole([text.decode()])[0]
-                for text, words, ok in zip(texts, split, plain, strict=True)]
+        largest = max(self.tokenizer.get_vocab().values())
+        self.letter, self.width = ("H", 2) if largest < 1 << 16 else ("I", 4)
+        self.old, self.limit = {}, memo
+
+    def _pack(self, ids) -> bytes:
+        return array(self.letter, ids).tobytes()
+
+    def _whole(self, text: bytes) -> bytes:
+        return self._pack(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.old.get(word)
+        if ids is None:
+            if word.isalpha() and self.lowers:  # small ASCII letters: nothing to normalise or split
+                ids = self._pack([token.id for token in self.model.tokenize(word.decode())])
+            elif (stem := word.rstrip(TAIL)) != word and stem.decode().isalpha():
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                ids = self._whole(word)
+        if len(self) >= self.limit:
+            self.old = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """Packed ids of a UTF-8 text, without tokens added at its ends."""
+        if not self.by_word or any(s in text for s in self.special):
+            return self._whole(text)
+        words = text.translate(LOWER).split() if self.lowers else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -121,11 +106,11 @@ def encode_documents(df: DataFrame, vocabulary: str, end: int, id_column: str, t
 
     def rows(batch: pa.RecordBatch) -> dict:
         encoder = _encoder(SparkFiles.get(name))
-        last = np.array([end], encoder.width).tobytes()
-        packed = [ids + last for ids in encoder.encode([t or b"" for t in batch.column(3).to_pylist()])]
+        last = array(encoder.letter, [end]).tobytes()
+        packed = [encoder.encode(t or b"") + last for t in batch.column(3).to_pylist()]
         return {"_row": batch.column(0), "id": batch.column(1), "queue": batch.column(2),
-                "n": [len(p) // encoder.width.itemsize for p in packed],
-                "ids": [bytes([encoder.width.itemsize]) + zlib.compress(p, 1) for p in packed]}
+                "n": [len(p) // encoder.width for p in packed],
+                "ids": [bytes([encoder.width]) + pa.compress(p, ZIP, asbytes=True) for p in packed]}
 
     return map_batches(texts, per_row(rows, schema), f"_row long, id {kind}, queue string, n long, ids binary")
 
@@ -183,7 +168,7 @@ def _slice(kind: str):
     def rows(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {f.name: [] for f in schema}
         for name, n, packed, pieces in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            ids = np.frombuffer(zlib.decompress(packed[1:]), f"<u{packed[0]}").astype("<u4")
+            ids = np.frombuffer(pa.decompress(packed[1:], n * packed[0], ZIP), f"u{packed[0]}").astype("<u4")
             for piece in pieces:
                 out["id"].append(name)
                 out["doc_tokens"].append(n)
