@@ -219,3 +219,15 @@ def test_pipeline_keeps_to_its_stages(spark):
     found = corpus_pipeline.run(spark, folder)
     assert found.where("not round_trip").count() == 0
     assert found.join(docs, "doc_id", "left_anti").count() == 0 and found.count() > 0
+
+
+def test_the_mix_keeps_repeated_ids_apart(spark):
+    # Made-up documents: three rows share an id, two of them whole copies, and names clash with the stage's own.
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "a b c d e f", "x"), (None, "g h", "x"), (2, None, "x"), (3, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr(
+        "*", "0 AS times", "1 AS copy", "2 AS id", "3 AS row", "4 AS size")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    # one source has all the words, so each document with words enters once
+    assert sorted(r["text"] for r in mixed.collect()) == ["a b c", "a b c", "a b c d e f", "g h"]
+    assert corpus_pipeline.mix(spark, docs.limit(0), "").count() == 0

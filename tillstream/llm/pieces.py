@@ -208,18 +208,19 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=2)
-def _coder(path: str) -> PieceCoder:
-    return PieceCoder(path)
+def _coder(path: str, memo: int = 800_000) -> PieceCoder:
+    return PieceCoder(path, memo=memo)
 
 
 def encode_pieces(df: DataFrame, model: str, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
+                  text_column: str = "text", memo: int = 800_000) -> DataFrame:
     """Encode every text; returns the id, ``n_pieces``, ``pieces`` and ``round_trip``.
 
     ``round_trip`` says whether decoding gives the text back, which fails only
     where the text itself holds the marker character. Null and empty texts
     have no pieces. Each row is encoded by itself, so repeated rows repeat;
-    other columns are left out.
+    other columns are left out. A worker remembers up to ``memo`` words, about 200
+    bytes each, also after the job; fewer cost time, never results.
     """
     name = ship(df.sparkSession.sparkContext, model)
     kind = dict(df.dtypes)[id_column]
@@ -228,7 +229,7 @@ def encode_pieces(df: DataFrame, model: str, id_column: str = "doc_id",
                         ("round_trip", pa.bool_())])
 
     def rows(batch: pa.RecordBatch) -> dict:
-        coder = _coder(SparkFiles.get(name))
+        coder = _coder(SparkFiles.get(name), memo)
         texts = [t or "" for t in batch.column(1).to_pylist()]
         if coder.by_word:
             coder.learn(texts)
