@@ -31,18 +31,22 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Weigh the sources 5, 2, 1 in turn, repeating documents or leaving some out.
 
     A document that its source's budget cuts enters whole if more than half of
-    it was taken. Documents without words have nothing to give and leave.
+    it was taken. Documents without words have nothing to give and leave. Rows
+    with the same id and number of words enter equally often.
     """
-    plan = mixing.mix_sources(docs).select(
-        F.col("doc_id").alias("_mixed"), F.round(F.try_divide("taken", "size")).cast("int").alias("_times")
-    ).where("_times > 0")
-    return (docs.join(plan, docs["doc_id"] == plan["_mixed"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
+    plan = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("id"), F.col("size").alias("words")).agg(
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")).where("times > 0")
+    rows = docs.select(F.struct("*").alias("row"), mixing.count_words(F.col("text")).alias("size"))
+    return (rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("size") == F.col("words")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode every document as SentencePiece ids that decode to its text."""
-    return pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"))
+    """Encode every document as SentencePiece ids that decode to its text.
+
+    Workers remember few words, since later runs in the session need their memory.
+    """
+    return pieces.encode_pieces(docs, vocabulary("piece_bpe_32k.model"), memo=150_000)
 
 
 STAGES = [
