@@ -40,10 +40,10 @@ COPY_CHUNK = 100_000
 ROWS_PER_BUCKET = 2_000_000
 
 
-def bucket_count(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets that keep every task busy and no bucket larger than asked for."""
+def bucket_count(lines: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, rows: int | None = None) -> int:
+    """Buckets that keep every task busy and no bucket larger than asked for; counts unless ``rows`` are known."""
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, tasks, -(-lines.count() // rows_per_bucket))
+    return max(1, tasks, -(-(lines.count() if rows is None else rows) // rows_per_bucket))
 
 
 def running_totals(lines: DataFrame, keys: tuple[str, ...] = (),

@@ -24,7 +24,7 @@ from tillstream.plans.cleaned import utc_date
 from tillstream.schemas import KAFKA_SCHEMA, TRANSACTION_FIELDS
 from tillstream.session import new_work_dir, reliable_checkpoint
 from tillstream.sources.generator import generate_transactions as _generate
-from tillstream.sources.store import BACKFILL, FolderTables
+from tillstream.sources.store import BACKFILL, FolderDatabase, FolderTables
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import as_topic_messages, folder_stream, replay, time_slices
 from tillstream.streaming.runner import start
@@ -118,7 +118,7 @@ def live_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_table(spark, tables_dir, "txn_messages")
     month = F.trunc(utc_date("timestamp"), "month")
     months = [r[0] for r in messages.select(month.alias("month")).distinct().orderBy("month").collect()]
-    tables = FolderTables(spark, f"{work}/tables")
+    tables = FolderDatabase(spark, f"{work}/tables")
     topic = f"{work}/topic"
     messages.limit(0).write.parquet(topic)
     job = start_sales_job(folder_stream(spark, topic), tables, f"{work}/checkpoint",

@@ -12,9 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillstream.schemas import KAFKA_SCHEMA
+from tillstream.session import new_work_dir
 
 ROWS_PER_SLICE = 100_000_000
 """About how many rows one slice of a replay holds at most."""
@@ -55,19 +56,22 @@ def time_slices(rows: DataFrame, column: str, at_least: int = 4, newest_first: b
                 rows_per_slice: int = ROWS_PER_SLICE) -> list[DataFrame]:
     """Consecutive parts of ``rows`` by a timestamp column, of about equal size.
 
-    Each part is a filter on the column, which reaches the scan, so any number of
-    tasks write it. Rows without a time belong to the oldest part.
+    One write deals all rows into a folder per part, so ``rows`` are read as often for
+    many parts as for few. Rows without a time belong to the oldest part.
     """
     parts = max(at_least, -(-rows.count() // rows_per_slice))
     shares = [i / parts for i in range(1, parts)]
     cuts = rows.agg(F.transform(F.percentile_approx(column, shares), F.unix_micros)).first()[0]
-    cuts = [F.timestamp_micros(F.lit(c)) for c in sorted(set(cuts or []))]
+    cuts = sorted(set(cuts or []))
     if not cuts:
         return [rows]
-    time = F.col(column)
-    slices = [rows.filter(time.isNull() | (time < cuts[0]))]
-    slices += [rows.filter((time >= low) & (time < high)) for low, high in zip(cuts, cuts[1:])]
-    slices.append(rows.filter(time >= cuts[-1]))
+    passed = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.unix_micros(column))
+    path = new_work_dir(rows.sparkSession, "slices")
+    (rows.withColumn("_slice", F.coalesce(F.when(F.col(column).isNotNull(), F.size(passed)), F.lit(0)))
+     .write.partitionBy("_slice").parquet(path))
+    schema = StructType([*rows.schema.fields, StructField("_slice", IntegerType())])
+    dealt = rows.sparkSession.read.schema(schema).parquet(path)
+    slices = [dealt.filter(F.col("_slice") == i).drop("_slice") for i in range(len(cuts) + 1)]
     return slices[::-1] if newest_first else slices
 
 

@@ -19,7 +19,7 @@ from tillstream.functions.ordering import TOPIC_ORDER
 from tillstream.operators.decode import ACCEPTED, fail_on_rejected, parse_messages, rejected_messages
 from tillstream.operators.lines import sales_lines
 from tillstream.operators.merge import upsert_totals
-from tillstream.operators.running import running_totals
+from tillstream.operators.running import bucket_count, running_totals
 from tillstream.operators.totals import first_seen
 from tillstream.sources.store import KEYS, FolderTables
 from tillstream.streaming.aggregates import product_updates, store_updates
@@ -69,7 +69,7 @@ def continue_totals(lines: DataFrame, last) -> tuple[DataFrame, dict]:
     base_a = Decimal(last["amount"]) if last and last["amount"] else Decimal(0)
     sums = lines.agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
                      F.sum("amount").alias("a")).collect()[0]
-    rows = running_totals(lines).select(
+    rows = running_totals(lines, buckets=bucket_count(lines, rows=int(sums["n"]))).select(
         (F.col("seq") + F.lit(base_id)).alias("id"),
         to_revenue(F.col("amount") + F.lit(str(base_a)).cast(money_type())).alias("revenue"),
         (F.col("quantity") + F.lit(base_q)).cast("bigint").alias("quantity"))
