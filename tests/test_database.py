@@ -57,7 +57,7 @@ def test_a_batch_that_stops_anywhere_leaves_no_trace(spark, database, monkeypatc
         if name == table:
             raise ValueError("stopped")
 
-    def stop_commit(self, *rest):
+    def stop_commit(self, *rest, **more):
         raise ValueError("stopped")
 
     monkeypatch.setattr(FolderDatabase, "_write_batch", stop)

@@ -14,10 +14,10 @@ T0 = datetime(2025, 1, 1, 0, 0, 0)
 # Made-up sales for the test: (id, product, name, price, quantity, store, sale date).
 GOLDEN = [
     ("t1", "1", "Desk Lamp", 20.00, 2, "store_1", datetime(2024, 3, 1, 10, 0, 0, 1)),
-    ("t2", "2", "Kettle", 49.99, 3, "store_2", datetime(2024, 3, 1, 10, 0, 5)),
+    ("t2", "2", "Kettle", 48.50, 3, "store_2", datetime(2024, 3, 1, 10, 0, 5)),
     ("t3", "1", "Arc Lamp", 25.00, 1, "store_2", datetime(2024, 3, 1, 10, 0, 10, 500000)),
-    ("t4", "10", "Kettle", 129.95, 10, "store_1", datetime(2024, 3, 1, 10, 0, 15, 250000)),
-    ("t2", "2", "Kettle", 49.99, 3, "store_2", datetime(2024, 3, 1, 10, 0, 5)),
+    ("t4", "10", "Kettle", 131.20, 10, "store_1", datetime(2024, 3, 1, 10, 0, 15, 250000)),
+    ("t2", "2", "Kettle", 48.50, 3, "store_2", datetime(2024, 3, 1, 10, 0, 5)),
     ("t5", "1", "Old Lamp", 20.00, 4, "store_3", datetime(2023, 3, 1, 9, 0, 0)),
 ]
 
@@ -33,19 +33,19 @@ def test_history(spark):
     lines = L.sales_lines(events(spark, GOLDEN))
     got = [(r["id"], round(r["revenue"], 2), r["quantity"])
            for r in R.revenue_history(lines, buckets=3).orderBy("id").collect()]
-    assert got == [(1, 40.00, 2), (2, 189.97, 5), (3, 214.97, 6), (4, 1514.47, 16),
-                   (5, 1664.44, 19), (6, 1744.44, 23)]
+    assert got == [(1, 40.00, 2), (2, 185.50, 5), (3, 210.50, 6), (4, 1522.50, 16),
+                   (5, 1668.00, 19), (6, 1748.00, 23)]
 
 
 def test_product_and_store_totals(spark):
     lines = L.sales_lines(events(spark, GOLDEN))
     products = {r["product_id"]: (r["product_name"], r["quantity"], round(r["revenue"], 2))
                 for r in A.product_sales(lines).collect()}
-    assert products == {"1": ("Desk Lamp", 7, 145.00), "2": ("Kettle", 6, 299.94),
-                        "10": ("Kettle", 10, 1299.50)}
+    assert products == {"1": ("Desk Lamp", 7, 145.00), "2": ("Kettle", 6, 291.00),
+                        "10": ("Kettle", 10, 1312.00)}
     stores = {r["store_id"]: (r["quantity"], round(r["revenue"], 2))
               for r in A.store_sales(lines).collect()}
-    assert stores == {"store_1": (12, 1339.50), "store_2": (7, 324.94), "store_3": (4, 80.00)}
+    assert stores == {"store_1": (12, 1352.00), "store_2": (7, 316.00), "store_3": (4, 80.00)}
 
 
 def test_null_first_name_and_return(spark):
@@ -56,7 +56,7 @@ def test_null_first_name_and_return(spark):
     names = {r["product_id"]: r["product_name"] for r in A.product_first_name(lines).collect()}
     assert names["1"] is None
     last = R.revenue_history(lines).orderBy("id").collect()[-1]
-    assert (round(last["revenue"], 2), last["quantity"]) == (1704.44, 21)
+    assert (round(last["revenue"], 2), last["quantity"]) == (1708.00, 21)
 
 
 def test_quantities_do_not_wrap(spark):

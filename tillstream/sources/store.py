@@ -251,7 +251,15 @@ class FolderDatabase(FolderTables):
             if taken:
                 raise ValueError(f"{table}: {key} {taken[key]!r} stands twice in batch {batch_id}")
             staged[table] = upsert_totals(self.read(table, before=batch_id), rows, key, name=name)
-        for table, rows in staged.items():
-            with_retries(lambda t=table, r=rows: self._write_batch(t, batch_id, r))
-        with_retries(lambda: self._commit("results", batch_id, 0, last_id, quantity, amount))
+        self.write_together(batch_id, staged, last_id=last_id, quantity=quantity, amount=amount)
         return True
+
+    def write_together(self, batch_id: int, tables: dict[str, DataFrame], **carried) -> None:
+        """Write what a batch brings to each table, then commit all with one ledger row."""
+        for table, rows in tables.items():
+            with_retries(lambda t=table, r=rows: self._write_batch(t, batch_id, r))
+        with_retries(lambda: self._commit("results", batch_id, **carried))
+
+    def read_batch(self, table: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """What one batch wrote to ``table``."""
+        return self.spark.read.schema(schema).parquet(f"{self.table_path(table)}/batch={batch_id}")
