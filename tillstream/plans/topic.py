@@ -30,8 +30,13 @@ def invalid_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.invalid_reason_counts(_messages(spark, tables_dir))
 
 
-def first_invalid_message(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first message in arrival order that a fail-fast job would stop on."""
+def first_invalid_message(spark: SparkSession, tables_dir: str, on_invalid: str = "report") -> DataFrame:
+    """The first message in arrival order that a fail-fast job would stop on.
+
+    With ``on_invalid="fail"``, an error names it instead.
+    """
+    if on_invalid == "fail":
+        D.fail_on_rejected(D.parse_messages(_messages(spark, tables_dir)))
     return D.first_invalid_message(_messages(spark, tables_dir))
 
 
