@@ -5,6 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tillstream.operators.decode import decode_transactions
+from tillstream.plans import jobs
 from tillstream.sources.generator import generate_transactions
 
 
@@ -29,3 +31,26 @@ def test_reproducible_and_uniform(spark):
     joined = a.join(catalog.withColumnRenamed("productName", "catalogName")
                     .select("productId", "catalogName"), "productId")
     assert joined.filter(F.col("productName") != F.col("catalogName")).count() == 0
+
+
+def test_producer_publishes_each_sale_once_across_a_restart(spark):
+    folder, n = data_dir("sf0.001"), 1001
+    found = jobs.stream_producer_job(spark, folder, n=n, seed=3, rate=400)
+    positions = {}
+    for row in found.collect():
+        positions.setdefault(row["partition"], {})[row["offset"]] = row["timestamp"]
+    for times in positions.values():
+        assert sorted(times) == list(range(len(times)))
+        assert [times[i] for i in sorted(times)] == sorted(times.values())
+    assert sum(map(len, positions.values())) == n
+    assert len({t for times in positions.values() for t in times.values()}) >= 4
+    sent = decode_transactions(found)
+    assert sent.filter(F.col("transactionDate") > F.col("timestamp")).count() == 0
+    want = jobs.generate_transactions(spark, folder, n=n, seed=3).drop("transactionDate")
+    assert sorted(map(repr, sent.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_producer_without_products_publishes_nothing(spark, tmp_path):
+    spark.read.parquet(data_dir("sf0.001") + "/product_catalog.parquet").limit(0).write.parquet(
+        str(tmp_path / "product_catalog.parquet"))
+    assert jobs.stream_producer_job(spark, str(tmp_path)).count() == 0

@@ -27,6 +27,7 @@ from tillstream.sources.generator import generate_transactions as _generate
 from tillstream.sources.store import BACKFILL, FolderDatabase, FolderTables
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import as_topic_messages, folder_stream, replay, time_slices
+from tillstream.streaming.producer import start_producer, stop_after
 from tillstream.streaming.runner import start
 from tillstream.streaming.writers import COUNTS_SCHEMA, RESULT_TABLES, SalesWriter, result_writers
 
@@ -285,6 +286,23 @@ def transaction_producer_job(spark: SparkSession, tables_dir: str, n: int | None
         "key", "value", "topic", "partition", "offset", "timestamp")
 
 
+def stream_producer_job(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = GENERATOR_SEED,
+                        rate: int = 20_000) -> DataFrame:
+    """Keep publishing generated sales until ``n`` are out (100 per catalog product by default).
+
+    The producer is stopped halfway and started again from its checkpoint.
+    """
+    work = new_work_dir(spark, "stream_producer_job")
+    catalog = read_table(spark, tables_dir, "product_catalog")
+    products = catalog.count()
+    n = 100 * products if n is None else n
+    for share in (n // 2, n) if n and products else ():
+        stop_after(start_producer(spark, catalog, n, seed, rate, f"{work}/checkpoint", f"{work}/topic", TOPIC), share)
+    found = (spark.read.schema(KAFKA_SCHEMA).parquet(f"{work}/topic") if n and products
+             else spark.createDataFrame([], KAFKA_SCHEMA))
+    return found.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
 # Reference SQL (DuckDB) for the report of the three results over the archive.
 ARCHIVE_RESULTS_SQL = """
 WITH v AS (

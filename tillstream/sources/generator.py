@@ -38,6 +38,23 @@ def _uuid4(seed: int) -> Column:
 def generate_transactions(spark: SparkSession, catalog: DataFrame, n: int, seed: int,
                           stores: int = 5, customers: int = 10) -> DataFrame:
     """``n`` transactions drawn from ``catalog`` (productId, name, brand, category, price)."""
+    return transactions_of(spark.range(n), catalog, seed, stores, customers)
+
+
+def stream_transactions(spark: SparkSession, catalog: DataFrame, n: int, seed: int, rows_per_batch: int,
+                        stores: int = 5, customers: int = 10) -> DataFrame:
+    """The same ``n`` transactions as a stream that makes ``rows_per_batch`` of them in each micro-batch.
+
+    The stream does not end: batches after the last transaction are empty.
+    """
+    numbers = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+               .select(F.col("value").alias("id")).filter(F.col("id") < n))
+    return transactions_of(numbers, catalog, seed, stores, customers)
+
+
+def transactions_of(numbers: DataFrame, catalog: DataFrame, seed: int, stores: int = 5,
+                    customers: int = 10) -> DataFrame:
+    """The transaction of each row number in ``id``; ``numbers`` may be a stream."""
     products = catalog.count()
     indexed = catalog.select(
         (F.row_number().over(Window.orderBy("productId")) - 1).alias("_pidx"),
@@ -45,7 +62,7 @@ def generate_transactions(spark: SparkSession, catalog: DataFrame, n: int, seed:
     if products <= BROADCAST_CATALOG_ROWS:
         indexed = F.broadcast(indexed)
     methods = F.array(*[F.lit(m) for m in PAYMENT_METHODS])
-    draws = spark.range(n).select(
+    draws = numbers.select(
         "id",
         _draw(seed, "product", products).alias("_pidx"),
         (_draw(seed, "quantity", 10) + 1).cast("int").alias("productQuantity"),
