@@ -162,10 +162,9 @@ def pair_model(texts, discount, pair_discount=0.75):
     def chance(a, b):
         if a not in words:
             return root(b)
-        if (a, b) in pairs:
-            return (pairs[a, b] - pair_discount) / words[a]
-        after = [w for v, w in pairs if v == a]
-        return pair_discount * len(after) / words[a] * root(b) / (1 - sum(map(root, after)))
+        after = sum(v == a for v, _ in pairs)
+        seen = pairs[a, b] - pair_discount if (a, b) in pairs else 0
+        return seen / words[a] + pair_discount * after / words[a] * root(b)
 
     return words, root, chance
 

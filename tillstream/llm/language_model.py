@@ -1,14 +1,16 @@
 """Text probabilities under a backoff automaton of word n-grams.
 
 Every word seen in training is a state; an arc from a state is a word pair seen
-there, with its discounted log probability. Where a state has no arc for the
-next word, its failure arc leads to the root with a weight that shares out what
-the discount left, and the root has an arc for every word.
+there. Its probability is that of the pair, discounted, plus what the failure arc
+gives the word: the failure arc leads to the root with a weight that shares out
+what the discount left, and the root has an arc for every word.
 
 The automaton grows with the training texts, so it is a table. A text's score
 is that of its words reached over failure arcs, plus what each arc gains over
-that way. Only frequent words and pairs go to every task; all others are joined
-on, which gives the same scores.
+that way. Only frequent words and pairs go to every task; all others are looked up
+in the table, which gives the same scores. Pairs of frequent words are most of the
+data: they travel and are stored as packed arrays, dealt into buckets of about
+equal size, so that a word with many followers is spread over several.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 END = b"\n"
 """Stands for the end of a text; no word holds white space."""
 
+BUCKET_TOKENS = 3_000_000
+"""About how many training tokens one bucket of word pairs stands for at most."""
+
 ALONE = np.iinfo(np.int64).max
 """Stands for the second word where a single word is looked up."""
 
@@ -45,6 +51,16 @@ def word_key(word: bytes) -> int:
     return (xxhash.xxh3_64_intdigest(word) >> 1) - (1 << 63)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes; small ones take little room."""
+    return zstandard.compress(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
 @dataclass
 class Automaton:
     """The totals, and what every task knows: frequent words by falling count, and frequent arcs."""
@@ -54,7 +70,10 @@ class Automaton:
     tokens: int
     types: int
     discount: float
-    failure: np.ndarray
+    pair_discount: float
+    buckets: int
+    followers: np.ndarray
+    """How many different words follow each frequent word."""
     arcs: np.ndarray
     """Numbers of both words in one (first * words + second), rising."""
     gains: np.ndarray
@@ -66,7 +85,28 @@ class Automaton:
         return BoundedMemo(lambda w: known.get(k := word_key(w), k), 500_000)
 
     def root(self) -> np.ndarray:
-        return np.log10((self.counts - self.discount) / max(1, self.tokens))
+        return (self.counts - self.discount) / max(1, self.tokens)
+
+    def failure(self) -> np.ndarray:
+        """Log weights of the failure arcs; the end has none."""
+        return np.log10(np.where(self.followers > 0, self.pair_discount * self.followers / self.counts, 1.0))
+
+    def gain(self, arcs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What arcs seen ``n`` times add to the way over the failure arc."""
+        first, second = np.divmod(arcs, len(self.keys))
+        return np.log10(1 + (n - self.pair_discount) / (
+            self.pair_discount * self.followers[first] * self.root()[second]))
+
+    def deal(self, arcs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Rising arcs and their columns by bucket: each word has a share of the buckets like its share of the text."""
+        first, second = np.divmod(arcs, len(self.keys))
+        within = (second * 2654435761 % 2**32) / 2**32
+        place = (np.cumsum(self.counts) - self.counts)[first] + within * self.counts[first]
+        bucket = (place * (self.buckets / self.counts.sum())).astype(np.int64).clip(0, self.buckets - 1)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        for part in np.split(order, cuts) if len(order) else ():
+            yield int(bucket[part[0]]), arcs[part], *(c[part] for c in columns)
 
 
 def _sequence(texts: list, number: BoundedMemo) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +163,13 @@ def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _count_pairs(texts: DataFrame, sent) -> DataFrame:
-    """How often each word follows another: ``first``, ``second`` (numbers or keys), ``n``."""
+    """How often each word follows another, in parts that add up.
+
+    Pairs of frequent words are packed (``bucket``, ``arcs``, ``counts``), others
+    are rows (``first``, ``second``: numbers or keys, ``n``).
+    """
+    schema = pa.schema([("bucket", pa.int32()), ("arcs", pa.binary()), ("counts", pa.binary()),
+                        ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = sent.value.number()
@@ -135,20 +181,46 @@ def _count_pairs(texts: DataFrame, sent) -> DataFrame:
                 inside[ends[:-1] - 1] = False  # no pair goes from one text to the next
                 parts.append((ids[:-1][inside], ids[1:][inside]))
                 held += len(ids)
-                if held > 2_000_000:
+                if held > 3_000_000:
                     yield from flush(parts)
                     parts, held = [], 0
         if parts:
             yield from flush(parts)
 
     def flush(parts: list) -> Iterator[pa.RecordBatch]:
-        found = _counted(*map(np.concatenate, zip(*parts, strict=True)))
+        first, second = map(np.concatenate, zip(*parts, strict=True))
+        near = (first >= 0) & (second >= 0)
+        arcs, counts = np.unique(first[near] * len(sent.value.keys) + second[near], return_counts=True)
+        for bucket, own, n in sent.value.deal(arcs, counts):
+            yield pa.RecordBatch.from_pylist(
+                [{"bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "counts": pack(n)}], schema=schema)
+        found = _counted(first[~near], second[~near])
         for at in range(0, len(found[0]), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000]) for c in found],
-                                             ["first", "second", "n"])
+            rows = [pa.array(c[at:at + 100_000]) for c in found]
+            none = [pa.nulls(len(rows[0]), t) for t in schema.types[:3]]
+            yield pa.RecordBatch.from_arrays([*none, *rows], schema=schema)
+
+    return map_batches(texts, run, "bucket int, arcs binary, counts binary, first long, second long, n long")
 
-    return map_batches(texts, run, "first long, second long, n long").groupBy("first", "second").agg(
-        F.sum("n").alias("n"))
+
+def _merge_pairs(parts: DataFrame, sent, most_arcs: int) -> DataFrame:
+    """One row for each bucket: its arcs and counts, the most frequent of them, and each word's followers."""
+
+    def merge(part: pa.Table) -> pa.Table:
+        arcs = np.concatenate([np.cumsum(unpack(a)) for a in part["arcs"].to_pylist()])
+        counts = np.concatenate([unpack(c) for c in part["counts"].to_pylist()])
+        order = np.argsort(arcs, kind="stable")
+        arcs, counts = arcs[order], counts[order]
+        start = np.flatnonzero(np.diff(arcs, prepend=-1))
+        arcs, counts = arcs[start], np.add.reduceat(counts, start)
+        top = np.sort(np.argsort(-counts, kind="stable")[:-(-most_arcs // sent.value.buckets)])
+        firsts, followers = np.unique(arcs // len(sent.value.keys), return_counts=True)
+        columns = {"arcs": np.diff(arcs, prepend=0), "counts": counts, "top": arcs[top], "top_counts": counts[top],
+                   "firsts": firsts, "followers": followers}
+        return pa.table({"bucket": part["bucket"][:1], **{k: [pack(v)] for k, v in columns.items()}})
+
+    return parts.groupBy("bucket").applyInArrow(
+        merge, "bucket int, arcs binary, counts binary, top binary, top_counts binary, firsts binary, followers binary")
 
 
 def _meet(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
@@ -158,12 +230,20 @@ def _meet(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
         pairs.where(~numbered).join(words.where(~numbered), column))
 
 
-def fit_language_model(texts: DataFrame, frequent: int = 200_000, most_arcs: int = 1_000_000,
-                       pair_discount: float = 0.75) -> tuple[Automaton, DataFrame]:
+@dataclass
+class Arcs:
+    """All arcs: ``packed`` between frequent words by bucket, and ``others``, with the words that are not frequent."""
+
+    packed: DataFrame
+    others: DataFrame
+
+
+def fit_language_model(texts: DataFrame, frequent: int = 500_000, most_arcs: int = 1_000_000,
+                       pair_discount: float = 0.75) -> tuple[Automaton, Arcs]:
     """Count the words and word pairs of all texts (one column) and build the automaton.
 
-    Returns what every task gets, and the table of all arcs and of the other
-    words. ``frequent`` words and at most ``most_arcs`` arcs go to every task;
+    Returns what every task gets, and the tables of all arcs and of the other
+    words. ``frequent`` words and about ``most_arcs`` arcs go to every task;
     these two numbers change the speed only.
     """
     spark = texts.sparkSession
@@ -174,46 +254,77 @@ def fit_language_model(texts: DataFrame, frequent: int = 200_000, most_arcs: int
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
     top = table.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     keys, counts = (top[c].to_numpy().astype(np.int64) for c in ("word", "n"))
-    model = Automaton(keys, counts, tokens, types, discount, np.zeros(len(keys)),
-                      np.zeros(0, np.int64), np.zeros(0))
-    if not types:
-        return model, spark.createDataFrame([], "first long, second long, count long, value double")
-    pairs = reliable_checkpoint(_count_pairs(texts, spark.sparkContext.broadcast(model)), "word-pairs")
-    numbers = spark.createDataFrame(pa.table({"word": keys, "number": np.arange(len(keys))}))
-    words = table.join(F.broadcast(numbers), "word", "left").select(
-        F.coalesce("number", "word").alias("word"), "n",
-        ((F.col("n") - F.lit(discount)) / F.lit(float(tokens))).alias("root"))
-    rooted = _meet(pairs, "second", words.select(F.col("word").alias("second"), "root"))
-    # a word's pairs add up to its count, so the discount leaves the same share of each
-    left = F.lit(pair_discount) * F.count("*") / F.sum("n")
-    states = reliable_checkpoint(
-        rooted.groupBy("first").agg(F.sum("n").alias("total"),
-                                    F.log10(left / (1 - F.sum("root"))).alias("failure")), "word-states")
-    arcs = _meet(rooted, "first", states).select(
-        "first", "second", "n", (F.log10((F.col("n") - F.lit(pair_discount)) / F.col("total"))
-                                 - F.col("failure") - F.log10("root")).alias("value"))
-
-    known = states.where("first >= 0").select("first", "failure").toArrow()
-    model.failure[known["first"].to_numpy()] = known["failure"].to_numpy()
-    both = (F.col("first") >= 0) & (F.col("second") >= 0)
-    least, room = None, most_arcs
-    for n, count in pairs.where(both).groupBy("n").count().orderBy(F.desc("n")).collect():
-        room -= count
-        if room < 0:
-            break
-        least = n
-    if least:
-        near = arcs.where(both & (F.col("n") >= least)).toArrow()
-        code = near["first"].to_numpy() * len(keys) + near["second"].to_numpy()
-        order = np.argsort(code)
-        model.arcs, model.gains = code[order], near["value"].to_numpy()[order]
-    rare = words.where("word < 0").join(states.where("first < 0"), F.col("word") == F.col("first"), "left").select(
-        F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), F.col("n").alias("count"),
-        (F.log10("root") + F.coalesce("failure", F.lit(0.0))).alias("value"))
-    return model, arcs.select("first", "second", F.lit(0).cast("long").alias("count"), "value").unionByName(rare)
-
-
-def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: str = "doc_id",
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-tokens // BUCKET_TOKENS))
+    none = np.zeros(0, np.int64)
+    model = Automaton(keys, counts, tokens, types, discount, pair_discount, buckets,
+                      np.zeros(len(keys), np.int64), none, none.astype(float))
+    sent = spark.sparkContext.broadcast(model)
+    parts = reliable_checkpoint(_count_pairs(texts, sent), "word-pairs")
+    packed = reliable_checkpoint(_merge_pairs(parts.where("bucket is not null").select("bucket", "arcs", "counts"),
+                                              sent, most_arcs), "word-arcs")
+    rare = reliable_checkpoint(parts.where("bucket is null").groupBy("first", "second").agg(F.sum("n").alias("n")),
+                               "rare-pairs")
+    near = packed.select("top", "top_counts", "firsts", "followers").collect()
+    for row in near:
+        model.followers[unpack(row["firsts"])] += unpack(row["followers"])
+    states = rare.groupBy("first").agg(F.count("*").alias("followers"))
+    known = states.where("first >= 0").toArrow()
+    model.followers[known["first"].to_numpy()] += known["followers"].to_numpy()
+    if near:
+        arcs, n = (np.concatenate([unpack(row[c]) for row in near]) for c in ("top", "top_counts"))
+        order = np.argsort(arcs)
+        model.arcs, model.gains = arcs[order], model.gain(arcs, n)[order]
+
+    frequent_words = spark.createDataFrame(pa.table({
+        "word": np.arange(len(keys)), "count": counts, "followers": model.followers}),
+        "word long, count long, followers long")
+    numbered = spark.createDataFrame(pa.table({"word": keys}), "word long")
+    words = (table.join(F.broadcast(numbered), "word", "left_anti").withColumnRenamed("n", "count")
+             .join(states.where("first < 0").withColumnRenamed("first", "word"), "word", "left")
+             .select("word", "count", "followers"))
+    words = reliable_checkpoint(words, "rare-words")
+    both = frequent_words.unionByName(words)
+    root = (F.col("count") - F.lit(discount)) / F.lit(float(max(1, tokens)))
+    shared = F.lit(pair_discount) * F.col("followers")
+    arcs = _meet(_meet(rare, "second", both.select(F.col("word").alias("second"), root.alias("root"))),
+                 "first", both.select(F.col("word").alias("first"), shared.alias("shared"))).select(
+        "first", "second", F.lit(0).cast("long").alias("count"),
+        F.log10(1 + (F.col("n") - F.lit(pair_discount)) / (F.col("shared") * F.col("root"))).alias("value"))
+    alone = words.select(F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), "count",
+                         (F.log10(root) + F.coalesce(F.log10(shared / F.col("count")), F.lit(0.0))).alias("value"))
+    return model, Arcs(packed.select("bucket", "arcs", "counts"), arcs.unionByName(alone))
+
+
+def _arc_gains(asked: DataFrame, packed: DataFrame, sent) -> DataFrame:
+    """What the arcs between frequent words add to each text: ``row``, ``gain``."""
+
+    def look_up(arcs: pa.Table, asked: pa.Table) -> pa.Table:
+        out = []
+        if arcs.num_rows and asked.num_rows:
+            known = np.cumsum(unpack(arcs["arcs"][0].as_py()))
+            gains = sent.value.gain(known, unpack(arcs["counts"][0].as_py()))
+            for part in asked.to_pylist():
+                wanted = np.cumsum(unpack(part["arcs"]))
+                place = np.searchsorted(known, wanted).clip(0, len(known) - 1)
+                hit = known[place] == wanted
+                sums = np.bincount(unpack(part["texts"])[hit], gains[place[hit]])
+                texts = np.flatnonzero(sums)
+                out.append({"start": part["start"], "texts": pack(texts), "gains": sums[texts].tobytes()})
+        return pa.Table.from_pylist(out, schema=pa.schema([("start", pa.int64()), ("texts", pa.binary()),
+                                                           ("gains", pa.binary())]))
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        texts = [unpack(t) for t in parts["texts"].to_pylist()]
+        sums = np.bincount(np.concatenate(texts), np.concatenate(
+            [np.frombuffer(g, np.float64) for g in parts["gains"].to_pylist()]))
+        return pa.table({"row": np.arange(len(sums)) + parts["start"][0].as_py(), "gain": sums.astype(np.float64)})
+
+    found = packed.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(
+        look_up, "start long, texts binary, gains binary")
+    return found.groupBy("start").applyInArrow(add_up, "row long, gain double")
+
+
+def score_texts(df: DataFrame, model: Automaton, table: Arcs, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Log10 probabilities of every text.
 
@@ -228,14 +339,15 @@ def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: st
     own = pa.struct([("id", id_type), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
                      ("score", pa.float64())])
     schema = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64()),
-                        ("own", own)])
+                        ("own", own), ("bucket", pa.int32()), ("arcs", pa.binary()), ("texts", pa.binary())])
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = sent.value
         number, arcs = automaton.number(), automaton.arcs
-        way, plain = automaton.root() + automaton.failure, np.log10(automaton.counts + 1.0)
-        row = TaskContext.get().partitionId() << 40
+        way, plain = np.log10(automaton.root()) + automaton.failure(), np.log10(automaton.counts + 1.0)
+        start = row = TaskContext.get().partitionId() << 40
+        far, held = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
@@ -246,39 +358,63 @@ def score_texts(df: DataFrame, model: Automaton, table: DataFrame, id_column: st
                 score[known], base[known] = way[ids[known]], plain[ids[known]]
                 asked = np.append(np.ones(len(ids) - 1, bool), False)
                 asked[ends - 1] = False  # a text starts at the root
+                near = np.flatnonzero(asked[:-1] & known[:-1] & known[1:])
+                asked[near] = False
+                arc = ids[near] * len(way) + ids[near + 1]
                 if len(arcs):
-                    near = np.flatnonzero(asked[:-1] & known[:-1] & known[1:])
-                    arc = ids[near] * len(way) + ids[near + 1]
                     place = np.searchsorted(arcs, arc).clip(0, len(arcs) - 1)
                     hit = arcs[place] == arc
                     score[near[hit]] += automaton.gains[place[hit]]
-                    asked[near[hit]] = False
+                    near, arc = near[~hit], arc[~hit]
+                far.append((arc, text[near] + row - start))
+                held += len(arc)
                 sums = [np.bincount(text, x, len(ends)) for x in (known, base, score)]
                 rows = row + np.arange(len(ends))
                 row += len(ends)
                 # a text's own row has a number no rare word has, so that it joins with nothing
-                yield pa.RecordBatch.from_arrays([
+                yield rest([
                     pa.array(rows), pa.array(rows), pa.array(np.full(len(ends), ALONE)),
                     pa.array(np.zeros(len(ends), np.int64)),
                     pa.StructArray.from_arrays([
                         part.column(0).cast(id_type), pa.array(np.diff(ends, prepend=0)),
                         pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                        fields=list(own))], schema=schema)
+                        fields=list(own))])
                 pair, rare = np.flatnonzero(asked), np.flatnonzero(~known)
                 of, first, second, n = _counted(
                     text[np.append(pair, rare)], ids[np.append(pair, rare)],
                     np.append(ids[pair + 1], np.full(len(rare), ALONE)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(rows[of]), pa.array(first), pa.array(second), pa.array(n),
-                    pa.nulls(len(of), own)], schema=schema)
-
-    parts = map_batches(
+                yield rest([pa.array(rows[of]), pa.array(first), pa.array(second), pa.array(n)])
+                if held > 2_000_000:
+                    yield from flush(far, start)
+                    far, held, start = [], 0, row
+        if far:
+            yield from flush(far, start)
+
+    def rest(columns: list) -> pa.RecordBatch:
+        none = [pa.nulls(len(columns[0]), t) for t in schema.types[len(columns):]]
+        return pa.RecordBatch.from_arrays([*columns, *none], schema=schema)
+
+    def flush(far: list, start: int) -> Iterator[pa.RecordBatch]:
+        arcs, texts = map(np.concatenate, zip(*far, strict=True))
+        order = np.argsort(arcs, kind="stable")
+        for bucket, own_arcs, own_texts in sent.value.deal(arcs[order], texts[order]):
+            yield pa.RecordBatch.from_pylist([{"row": start, "bucket": bucket, "texts": pack(own_texts),
+                                               "arcs": pack(np.diff(own_arcs, prepend=0))}], schema=schema)
+
+    # written, since a text's row number must be the same for both ways
+    parts = reliable_checkpoint(map_batches(
         df.select(id_column, text_column), run, "row long, first long, second long, n long, "
-        f"own struct<id: {kind}, tokens: long, known: long, base: double, score: double>")
+        f"own struct<id: {kind}, tokens: long, known: long, base: double, score: double>, "
+        "bucket int, arcs binary, texts binary"), "text-parts")
+    gains = _arc_gains(parts.where("bucket is not null").select(F.col("row").alias("start"), "bucket", "arcs", "texts"),
+                       table.packed, sent)
     n, count, word = F.col("n"), F.col("count"), F.col("second") == F.lit(int(ALONE))
     unseen = float(np.log10(max(model.discount * model.types, 1e-9) / max(1, model.tokens)))
+    looked_up = parts.where("bucket is null").select("row", "first", "second", "n", "own").join(
+        table.others, ["first", "second"], "left")
     return (
-        parts.join(table, ["first", "second"], "left")
+        looked_up.unionByName(gains.select("row", F.lit(1).cast("long").alias("n"), F.col("gain").alias("value")),
+                              allowMissingColumns=True)
         .groupBy("row").agg(
             F.max("own.id").alias("id"), F.sum("own.tokens").alias("n_tokens"),
             (F.sum("own.known") + F.sum(F.when(word & count.isNotNull(), n).otherwise(0))).alias("n_known"),
