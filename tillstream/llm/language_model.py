@@ -223,11 +223,28 @@ def _merge_pairs(parts: DataFrame, sent, most_arcs: int) -> DataFrame:
         merge, "bucket int, arcs binary, counts binary, top binary, top_counts binary, firsts binary, followers binary")
 
 
-def _meet(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
-    """Join pairs with words; frequent words (numbers) are broadcast, as they would crowd one task."""
+def _meet(pairs: DataFrame, column: str, words: DataFrame, value: str) -> DataFrame:
+    """Join pairs with the ``value`` of words that are not frequent; pairs of frequent words have theirs."""
     numbered = F.col(column) >= 0
-    return pairs.where(numbered).join(F.broadcast(words.where(numbered)), column).unionByName(
-        pairs.where(~numbered).join(words.where(~numbered), column))
+    return pairs.where(numbered).unionByName(
+        pairs.where(~numbered).drop(value).join(words.select(F.col("word").alias(column), value), column))
+
+
+def _with_frequent(pairs: DataFrame, sent) -> DataFrame:
+    """Pairs with the ``followers`` of the first word and the ``count`` of the second, where these are frequent."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        for batch in batches:
+            columns = list(batch.columns)
+            for at, values in ((0, model.followers), (1, model.counts)):
+                ids = batch.column(at).to_numpy()
+                rare = ids < 0
+                columns.append(pa.array(values[np.where(rare, 0, ids)] if len(values) else ids, mask=rare))
+            yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n", "followers", "count"])
+
+    return map_batches(pairs.select("first", "second", "n"), run,
+                       "first long, second long, n long, followers long, count long")
 
 
 @dataclass
@@ -275,21 +292,18 @@ def fit_language_model(texts: DataFrame, frequent: int = 500_000, most_arcs: int
         order = np.argsort(arcs)
         model.arcs, model.gains = arcs[order], model.gain(arcs, n)[order]
 
-    frequent_words = spark.createDataFrame(pa.table({
-        "word": np.arange(len(keys)), "count": counts, "followers": model.followers}),
-        "word long, count long, followers long")
-    numbered = spark.createDataFrame(pa.table({"word": keys}), "word long")
-    words = (table.join(F.broadcast(numbered), "word", "left_anti").withColumnRenamed("n", "count")
-             .join(states.where("first < 0").withColumnRenamed("first", "word"), "word", "left")
-             .select("word", "count", "followers"))
-    words = reliable_checkpoint(words, "rare-words")
-    both = frequent_words.unionByName(words)
+    last = (int(counts[-1]), int(keys[-1])) if len(keys) else (0, 0)
+    rest = (F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("word") > last[1]))
+    words = reliable_checkpoint(
+        table.where(rest).withColumnRenamed("n", "count")
+        .join(states.where("first < 0").withColumnRenamed("first", "word"), "word", "left")
+        .select("word", "count", "followers"), "rare-words")
     root = (F.col("count") - F.lit(discount)) / F.lit(float(max(1, tokens)))
     shared = F.lit(pair_discount) * F.col("followers")
-    arcs = _meet(_meet(rare, "second", both.select(F.col("word").alias("second"), root.alias("root"))),
-                 "first", both.select(F.col("word").alias("first"), shared.alias("shared"))).select(
+    arcs = _with_frequent(rare, spark.sparkContext.broadcast(model))
+    arcs = _meet(_meet(arcs, "second", words, "count"), "first", words, "followers").select(
         "first", "second", F.lit(0).cast("long").alias("count"),
-        F.log10(1 + (F.col("n") - F.lit(pair_discount)) / (F.col("shared") * F.col("root"))).alias("value"))
+        F.log10(1 + (F.col("n") - F.lit(pair_discount)) / (shared * root)).alias("value"))
     alone = words.select(F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), "count",
                          (F.log10(root) + F.coalesce(F.log10(shared / F.col("count")), F.lit(0.0))).alias("value"))
     return model, Arcs(packed.select("bucket", "arcs", "counts"), arcs.unionByName(alone))
