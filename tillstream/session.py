@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+"""Whether a query's shuffle files go when it ends, not when the driver next collects garbage."""
+
 
 def build_session(master: str | None = None, app_name: str = "tillstream",
                   shuffle_partitions: int | None = None,
@@ -72,8 +75,18 @@ def reliable_checkpoint(df, name: str = "stage"):
 
     Cuts lineage (a lost executor recomputes from the written table, not from
     the sources) and fixes any non-deterministic column such as a partition
-    number. Unlike ``DataFrame.checkpoint`` it computes the input once.
+    number. Unlike ``DataFrame.checkpoint`` it computes the input once. Shuffle
+    files that led to the table are removed as soon as it is written.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)  # known, so no file is opened for it
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)  # known, so no file is opened for it
