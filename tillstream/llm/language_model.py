@@ -82,7 +82,7 @@ class Automaton:
         """Word to its number, or to its key if it has none."""
         order = np.argsort(self.keys)
         known = dict(zip(self.keys[order].tolist(), order.tolist(), strict=True))
-        return BoundedMemo(lambda w: known.get(k := word_key(w), k), 500_000)
+        return BoundedMemo(lambda w: known.get(k := word_key(w), k), 200_000)
 
     def root(self) -> np.ndarray:
         return (self.counts - self.discount) / max(1, self.tokens)
@@ -181,7 +181,7 @@ def _count_pairs(texts: DataFrame, sent) -> DataFrame:
                 inside[ends[:-1] - 1] = False  # no pair goes from one text to the next
                 parts.append((ids[:-1][inside], ids[1:][inside]))
                 held += len(ids)
-                if held > 3_000_000:
+                if held > 1_500_000:
                     yield from flush(parts)
                     parts, held = [], 0
         if parts:
@@ -255,7 +255,7 @@ class Arcs:
     others: DataFrame
 
 
-def fit_language_model(texts: DataFrame, frequent: int = 500_000, most_arcs: int = 1_000_000,
+def fit_language_model(texts: DataFrame, frequent: int = 300_000, most_arcs: int = 1_000_000,
                        pair_discount: float = 0.75) -> tuple[Automaton, Arcs]:
     """Count the words and word pairs of all texts (one column) and build the automaton.
 
@@ -398,7 +398,7 @@ def score_texts(df: DataFrame, model: Automaton, table: Arcs, id_column: str = "
                     text[np.append(pair, rare)], ids[np.append(pair, rare)],
                     np.append(ids[pair + 1], np.full(len(rare), ALONE)))
                 yield rest([pa.array(rows[of]), pa.array(first), pa.array(second), pa.array(n)])
-                if held > 2_000_000:
+                if held > 1_000_000:
                     yield from flush(far, start)
                     far, held, start = [], 0, row
         if far:
