@@ -255,7 +255,7 @@ class Arcs:
     others: DataFrame
 
 
-def fit_language_model(texts: DataFrame, frequent: int = 300_000, most_arcs: int = 1_000_000,
+def fit_language_model(texts: DataFrame, frequent: int = 400_000, most_arcs: int = 1_000_000,
                        pair_discount: float = 0.75) -> tuple[Automaton, Arcs]:
     """Count the words and word pairs of all texts (one column) and build the automaton.
 
@@ -306,7 +306,7 @@ def fit_language_model(texts: DataFrame, frequent: int = 300_000, most_arcs: int
         F.log10(1 + (F.col("n") - F.lit(pair_discount)) / (shared * root)).alias("value"))
     alone = words.select(F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), "count",
                          (F.log10(root) + F.coalesce(F.log10(shared / F.col("count")), F.lit(0.0))).alias("value"))
-    return model, Arcs(packed.select("bucket", "arcs", "counts"), arcs.unionByName(alone))
+    return model, Arcs(packed.select("bucket", "arcs", "counts"), reliable_checkpoint(arcs.unionByName(alone), "rare-arcs"))
 
 
 def _arc_gains(asked: DataFrame, packed: DataFrame, sent) -> DataFrame:
