@@ -63,6 +63,30 @@ def vectors(spark):
         data + odd, "vec_id long, embedding array<double>").selectExpr("*", "1 as score", "2 as n_links")
 
 
+def test_groups_equal_brute_force_where_texts_quote_the_same_passages(spark):
+    rng = np.random.default_rng(11)
+    word = lambda count: [f"w{i}" for i in rng.integers(0, 300, count)]
+    passages = [word(30) for _ in range(4)]
+    texts = []
+    for family in range(40):
+        base = word(int(rng.integers(3, 90)))
+        if family % 2:
+            base += passages[family % 4]
+        for _ in range(int(rng.integers(1, 9))):
+            copy = list(base)
+            for place in rng.integers(0, len(copy), int(rng.integers(0, 5))):
+                copy[place] = f"w{rng.integers(0, 300)}"
+            texts.append(" ".join(copy))
+    sets = [set(ngram_join.ngram_set(t, 4).tolist()) for t in texts]
+    for percent in (80, 85):
+        want = groups_of(range(len(texts)), [
+            (a, b) for a in range(len(texts)) for b in range(a)
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])])
+        found = ngram_join.link_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                      n=4, percent=percent).collect()
+        assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_similar_sets_share_one_of_their_first_differences():
     rng, percent, met = np.random.default_rng(3), 80, 0
     for _ in range(60):

@@ -1,8 +1,10 @@
 """Join texts whose sets of word n-grams are similar, by a prefix-tree join.
 
 All n-grams have one global order, rare ones first. Two sets can only be
-similar enough if they share one of their first n-grams, so these prefixes find
-the candidates. Verification walks through the candidates' ordered sets as
+similar enough if they share several of their first n-grams, so these prefixes
+find the candidates. A text with too few n-grams there that other texts have too is
+similar to none, so passages that otherwise different texts quote bring no candidates.
+Verification walks through the candidates' ordered sets as
 through a trie: sets with a common beginning share the overlap counted so far,
 and a branch is left as soon as what remains cannot reach the threshold.
 
@@ -40,6 +42,9 @@ COUNTERS = 1 << 20
 PARTS = 32
 """Pieces in which tasks hand over their counters."""
 
+SHARED_PERCENT = 10
+"""First n-grams that similar texts must share, as a part of the smaller text's set."""
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,6 +67,15 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(out)
 
 
+def prefix_length(size: int, percent: int) -> int:
+    """How many n-grams of a set, in global order, decide whether it has candidates.
+
+    Similar sets share ``percent`` of the larger one or more, so they have one of their first
+    size - needed + 1 n-grams in common, and k of them if both prefixes are k - 1 longer.
+    """
+    return size - -(-percent * size // 100) + max(1, size * SHARED_PERCENT // 100)
+
+
 def _texts(batches: Iterable[pa.RecordBatch], step: int = 1024) -> Iterator[tuple[list, list]]:
     for batch in batches:
         for at in range(0, batch.num_rows, step):
@@ -241,8 +255,7 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
             keys = []
             for text in found:
                 values = order(ngram_set(text, n))
-                needed = -(-percent * len(values) // 100)
-                keys.append(values[:len(values) - needed + 1].view(np.int64) if len(values) else [])
+                keys.append(values[:prefix_length(len(values), percent)].view(np.int64) if len(values) else [])
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()),
                                               "keys": pa.array(keys, pa.list_(pa.int64()))})
 
@@ -255,7 +268,15 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
     keyed.write.saveAsTable(table)
     keyed = spark.table(table)
     shared = keyed.groupBy("key").agg(F.count("*").alias("texts"))
-    keyed = reliable_checkpoint(keyed.join(shared.where("texts > 1"), "key").select("key", "id"), "ngram-shared")
+    # the smallest similar set decides how many of them a text has to share; of the others, the rarest are enough
+    least = F.expr(f"greatest(1, (({percent} * size + 99) div 100) * {SHARED_PERCENT} div 100)")
+    keyed = reliable_checkpoint(
+        keyed.join(shared.where("texts > 1"), "key").groupBy("id").agg(
+            F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("keys")).join(single, "id")
+        .withColumn("spare", F.size("keys") - least).where("spare >= 0")
+        .select("id", F.size("keys").alias("shared"),
+                F.explode(F.slice("keys", F.lit(1), (F.col("spare") + 1).cast("int"))["key"]).alias("key")),
+        "ngram-shared")
     spark.sql(f"DROP TABLE {table}")
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +286,7 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
                 "set": pa.array([order(ngram_set(t, n)).tobytes() for t in found], pa.binary())})
 
     # texts with few n-grams of their own are central to their family
-    candidates = keyed.groupBy("id").agg(F.count("*").alias("shared"))
+    candidates = keyed.groupBy("id").agg(F.max("shared").alias("shared"))
     # bucketed by id, so that no comparison has to move all sets again
     table = f"ngram_sets_{uuid.uuid4().hex}"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
