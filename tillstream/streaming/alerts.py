@@ -1,7 +1,7 @@
 """Alerts on the sales stream for customers who buy in two stores within an hour.
 
 Spark's state store remembers the first message of every sale, so messages sent
-again count once. Each micro-batch is compared only with stored purchases of the
+again count once, as long as the first one of a sale arrives first. Each micro-batch is compared only with stored purchases of the
 days around its own, and adds the alerts it raises or raises further.
 """
 
