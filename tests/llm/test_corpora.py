@@ -155,6 +155,19 @@ def test_near_vectors_meet_across_many_clusters(spark, monkeypatch):
     assert vector_duplicates.audit_recall(packed, links, length, 0.95) < 0.5
 
 
+def test_no_link_between_vectors_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CLUSTER", 20)
+    rng = np.random.default_rng(5)
+    # near the threshold, and in more clusters than a vector is searched in
+    rows = vector_duplicates.unit(np.repeat(rng.normal(size=(150, 16)), 12, axis=0) + rng.normal(size=(1800, 16)) * 0.2)
+    near = rows @ rows.T >= 0.95
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    want = groups_of(range(len(rows)), np.argwhere(near).tolist())
+    found = vector_duplicates.link_vectors(df, overlap=1, wanted_recall=0).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        i: (near[i].sum() - 1, c) for i, c in want.items()}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(0, 40), source) for i, source in enumerate(["a"] * 30 + ["b"] * 200 + [None] * 90)]

@@ -8,6 +8,10 @@ as the vectors at its edge are near enough. Two vectors meet if they have any
 cluster in common, and are counted in the first one. Links are verified by the
 cosine in double precision, and the recall is audited against exact counts; if
 it is too low, the clusters overlap more.
+
+A graph search can miss links, so an exact check follows: blocks of all vectors
+are compared with each other, which completes the counts and ties the groups that
+the search left apart.
 """
 
 from __future__ import annotations
@@ -40,6 +44,9 @@ AUDITED = 200
 MOST_COMPARED = 16_384
 """Vectors that an audit compares with all others to find them."""
 
+FEWEST_PARTS, PART = 8, 50_000
+"""Parts for the exact check, and the vectors that one of them should hold; a task has two."""
+
 
 def unit(rows: np.ndarray) -> np.ndarray:
     """Rows of length 1; zero rows become non-finite."""
@@ -234,6 +241,50 @@ def audit_recall(packed: DataFrame, links: DataFrame, length: int, least: float)
     return float(np.mean([found.get(i, 0) / n for i, n in exact.items()])) if exact else 1.0
 
 
+def complete_links(packed: DataFrame, groups: DataFrame, length: int, least: float, count: int) -> DataFrame:
+    """Every link between vectors: ``id``, ``links`` (copies counted) and ``a``, ``b``, ids that the groups left apart.
+
+    ``groups`` has the ``component_id`` of each ``id`` that a search has linked. A row
+    holds either a count or two groups to tie. Each pair of vectors is compared once.
+    """
+    parts = max(FEWEST_PARTS, -(-count // PART))
+    part, other = F.pmod(F.xxhash64("vector"), F.lit(parts)), F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    dealt = (packed.join(groups, "id", "left")
+             .select("id", "vector", "copies", F.coalesce("component_id", "id").alias("component"),
+                     part.cast("int").alias("part"), other.alias("other"))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+             .drop("other").repartition(parts * (parts + 1) // 2, "low", "high"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, copies, component, part = (group[c].to_numpy() for c in ("id", "copies", "component", "part"))
+        rows = as_matrix(group["vector"].to_pylist(), length)
+        links, ties = np.zeros(len(ids), np.int64), set()
+        low, high = group["low"][0].as_py(), group["high"][0].as_py()
+        own, others, same = np.flatnonzero(part == low), np.flatnonzero(part == high), low == high
+        for at in range(0, len(own), 512):
+            a = own[at:at + 512]
+            for start in range(at if same else 0, len(others), 4096):
+                b = others[start:start + 4096]
+                who, which = np.nonzero(rows[a] @ rows[b].T >= least)
+                who, which = a[who], b[which]
+                once = (ids[who] != ids[which]) & ((who < which) | (not same))
+                who, which = who[once], which[once]
+                np.add.at(links, who, copies[which])
+                np.add.at(links, which, copies[who])
+                apart = component[who] != component[which]
+                ties.update(zip(component[who[apart]].tolist(), component[which[apart]].tolist(), strict=True))
+        some = np.flatnonzero(links)
+        a, b = (np.array([t[i] for t in ties], np.int64) for i in (0, 1))
+        return pa.table({
+            "id": pa.chunked_array([pa.array(ids[some]), pa.nulls(len(a), pa.int64())]),
+            "links": pa.chunked_array([pa.array(links[some]), pa.nulls(len(a), pa.int64())]),
+            "a": pa.chunked_array([pa.nulls(len(some), pa.int64()), pa.array(a)]),
+            "b": pa.chunked_array([pa.nulls(len(some), pa.int64()), pa.array(b)])})
+
+    return reliable_checkpoint(
+        dealt.groupBy("low", "high").applyInArrow(compare, "id long, links long, a long, b long"), "vector-all-links")
+
+
 def link_vectors(df: DataFrame, least: float = 0.95, overlap: int = 3, wanted_recall: float = 0.97,
                  id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors with a cosine of ``least`` or more; one row for each row of ``df``.
@@ -260,8 +311,10 @@ def link_vectors(df: DataFrame, least: float = 0.95, overlap: int = 3, wanted_re
                 distinct, links, length, least) >= wanted_recall:
             break
         overlap *= 2
-    groups = least_reachable(links.select(F.col("id").alias("a"), F.col("tied").alias("b")))
-    totals = links.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
+    tied = links.select(F.col("id").alias("a"), F.col("tied").alias("b"))
+    links = complete_links(distinct, least_reachable(tied), length, least, count)
+    groups = least_reachable(tied.unionByName(links.where("a is not null").select("a", "b")))
+    totals = links.where("id is not null").groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
     firsts = distinct.join(totals, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.coalesce("component_id", "id").alias("component"))
