@@ -107,6 +107,27 @@ def test_similar_sets_share_one_of_their_first_differences():
     assert met > 100
 
 
+def test_sets_apart_from_their_hub_meet_by_few_differences():
+    rng, percent, met, pairs, before = np.random.default_rng(4), 80, 0, 0, 0
+    hub = np.arange(100, dtype=np.uint64)
+
+    def version(base, start, added):  # new values are rare and stand first
+        return np.append(np.arange(start, start + added, dtype=np.uint64), base[rng.random(len(base)) > 0.04])
+
+    families = [version(hub[rng.random(100) > 0.15], 1000 * f, 12) for f in range(1, 13)]
+    sets = [version(f, 100_000 + 100 * (12 * i + j), 2) for i, f in enumerate(families) for j in range(4)]
+    found = [(s, *ngram_join.differences(s, hub, percent), ngram_join.early_differences(s, hub, percent)) for s in sets]
+    found = [f for f in found if not f[1]]
+    for i, (own, _, keys, early) in enumerate(found):
+        for other, _, others, also in found[:i]:
+            meet = np.intersect1d(keys[:early], others[:also]).size > 0
+            pairs, before = pairs + meet, before + (np.intersect1d(keys, others).size > 0)
+            if 100 * np.intersect1d(own, other).size >= percent * np.union1d(own, other).size:
+                met += 1
+                assert meet
+    assert met > 20 and pairs < 0.6 * before
+
+
 def test_top_products_equal_brute_force(spark):
     rows, df = vectors(spark)
     whole = np.floor(np.vstack([rows, np.zeros(8)]) * 64)

@@ -196,24 +196,37 @@ def differences(values: np.ndarray, hub: np.ndarray, percent: int) -> tuple[bool
     return linked, found[:max(0, len(found) - needed + 1)]
 
 
+def early_differences(values: np.ndarray, hub: np.ndarray, percent: int) -> int:
+    """How many first differences decide whether a set is similar to one that is not linked with the hub.
+
+    Such a pair shares over W / (100 + percent) of its differences, with W as in ``differences``.
+    """
+    common = len(np.intersect1d(values, hub, assume_unique=True))
+    added, missing = len(values) - common, len(hub) - common
+    return max(0, added + missing - (percent * added + 100 * missing) // (100 + percent))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For texts ``a`` and hubs ``b``: ``linked`` and the first differences, ``keys``."""
+    """For texts ``a`` and hubs ``b``: ``linked``, the first differences, ``keys``, and how many are ``early``."""
     joined = (pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("hub")), "b")
               .join(sets.select(F.col("id").alias("a"), "set"), "a"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, keys = [], []
+            linked, keys, early = [], [], []
             for own, hub in zip(batch.column(2), batch.column(3), strict=True):
-                near, found = differences(np.frombuffer(own.as_buffer(), np.uint64),
-                                          np.frombuffer(hub.as_buffer(), np.uint64), percent)
+                both = [np.frombuffer(s.as_buffer(), np.uint64) for s in (own, hub)]
+                near, found = differences(*both, percent)
                 linked.append(near)
                 keys.append(found.view(np.int64))
+                early.append(early_differences(*both, percent))
             yield pa.RecordBatch.from_pydict({"a": batch.column(0), "b": batch.column(1), "linked": linked,
-                                              "keys": pa.array(keys, pa.list_(pa.int64()))})
+                                              "keys": pa.array(keys, pa.list_(pa.int64())),
+                                              "early": pa.array(early, pa.int64())})
 
     return reliable_checkpoint(map_batches(joined.select("a", "b", "set", "hub"), run,
-                                           "a long, b long, linked boolean, keys array<long>"), "ngram-differences")
+                                           "a long, b long, linked boolean, keys array<long>, early long"),
+                               "ngram-differences")
 
 
 def _with_hubs(keyed: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
@@ -312,11 +325,17 @@ def link_texts(df: DataFrame, n: int = 5, percent: int = 80, id_column: str = "d
     tied = tied.unionByName(compared.where("linked and a <> b").select("a", "b"))
     groups = _regroup(single, tied)
     differing = compared.join(groups.withColumnRenamed("id", "a"), "a").select(
-        "a", "b", "linked", "size", "component_id", F.explode("keys").alias("key"))
-    other = differing.select("b", "key", *(F.col(c).alias(f"{c}_2") for c in ("a", "linked", "size", "component_id")))
-    pairs = differing.where("not linked").join(other, ["b", "key"]).where(
-        (F.col("component_id") != F.col("component_id_2")) & (F.col("linked_2") | (F.col("a") < F.col("a_2")))
-        & similar(F.col("size"), F.col("size_2"))).select("a", F.col("a_2").alias("b")).distinct()
+        "a", "b", "linked", "size", "component_id", "early", F.posexplode("keys").alias("place", "key"))
+    other = differing.select("b", "key", "place", "early", "linked",
+                             *(F.col(c).alias(f"{c}_2") for c in ("a", "size", "component_id")))
+    # two texts that are both not linked with their hub share more, so that fewer keys find them
+    far, near, early = ~F.col("linked"), F.col("linked"), F.col("place") < F.col("early")
+    unused = ("place", "early", "linked")
+    pairs = (differing.where(far).drop(*unused).join(other.where(near).drop(*unused), ["b", "key"])
+             .unionByName(differing.where(far & early).drop(*unused)
+                          .join(other.where(far & early).drop(*unused), ["b", "key"]).where("a < a_2"))
+             .where((F.col("component_id") != F.col("component_id_2")) & similar(F.col("size"), F.col("size_2")))
+             .select("a", F.col("a_2").alias("b")).distinct())
     links = links.unionByName(tied).unionByName(_verify(pairs, sets, percent))
     spark.sql(f"DROP TABLE {table}")
     groups = least_reachable(links)
