@@ -1,8 +1,10 @@
 """Operators on whole tables, compared with brute force."""
 
 import math
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -252,6 +254,20 @@ def test_text_probabilities(spark):
     assert language_model.score_texts(df, none, table).count() == len(rows)
 
 
+def test_rare_words_take_little_room(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"{'often' if i % 3 else 'seldom'}{n % 300 if i % 3 else n}"
+                      for i, n in enumerate(rng.integers(0, 40_000, 60))) for _ in range(5000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(4)
+    tables = []
+    write = language_model.reliable_checkpoint
+    monkeypatch.setattr(language_model, "reliable_checkpoint", lambda *a: tables.append(write(*a)) or tables[-1])
+    model, table = language_model.fit_language_model(df.select("text"), frequent=301)
+    assert language_model.score_texts(df, model, table).count() == len(texts)
+    written = sum(os.path.getsize(urlparse(f).path) for t in tables for f in t.inputFiles())
+    assert written < 2 * sum(map(len, texts))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(11)  # the insults are made up for the test
     rows = []

@@ -8,9 +8,12 @@ what the discount left, and the root has an arc for every word.
 The automaton grows with the training texts, so it is a table. A text's score
 is that of its words reached over failure arcs, plus what each arc gains over
 that way. Only frequent words and pairs go to every task; all others are looked up
-in the table, which gives the same scores. Pairs of frequent words are most of the
-data: they travel and are stored as packed arrays, dealt into buckets of about
-equal size, so that a word with many followers is spread over several.
+in the table, which gives the same scores. They travel and are stored as packed
+arrays, dealt into buckets of about equal size. Pairs of frequent words are dealt by
+both words, so that a word with many followers is spread over several buckets. Any
+other word lies in one bucket with all its neighbours, which tell its count, its
+followers and its arcs. Only where two such words meet does an arc need two buckets;
+these few arcs are rows of their own.
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ END = b"\n"
 BUCKET_TOKENS = 3_000_000
 """About how many training tokens one bucket of word pairs stands for at most."""
 
-ALONE = np.iinfo(np.int64).max
-"""Stands for the second word where a single word is looked up."""
+LAST = np.iinfo(np.int64).max
+"""Comes after every arc, so that each search in a list of arcs ends inside it."""
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -97,27 +100,52 @@ class Automaton:
         return np.log10(1 + (n - self.pair_discount) / (
             self.pair_discount * self.followers[first] * self.root()[second]))
 
+    def unseen(self) -> float:
+        """The log probability of all unseen words, which are one event."""
+        return float(np.log10(max(self.discount * self.types, 1e-9) / max(1, self.tokens)))
+
     def deal(self, arcs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Rising arcs and their columns by bucket: each word has a share of the buckets like its share of the text."""
         first, second = np.divmod(arcs, len(self.keys))
         within = (second * 2654435761 % 2**32) / 2**32
         place = (np.cumsum(self.counts) - self.counts)[first] + within * self.counts[first]
         bucket = (place * (self.buckets / self.counts.sum())).astype(np.int64).clip(0, self.buckets - 1)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        for part in np.split(order, cuts) if len(order) else ():
-            yield int(bucket[part[0]]), arcs[part], *(c[part] for c in columns)
+        return _split(bucket, arcs, *columns)
+
+    def deal_rare(self, words: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Keys of words that are not frequent, and their columns, by buckets of their own: ranges of keys."""
+        return _split(self.buckets + (((words ^ np.iinfo(np.int64).min) >> 31) * self.buckets >> 32), words, *columns)
+
 
+def _split(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+    for part in np.split(order, cuts) if len(order) else ():
+        yield int(bucket[part[0]]), *(c[part] for c in columns)
 
-def _sequence(texts: list, number: BoundedMemo) -> tuple[np.ndarray, np.ndarray]:
-    """The numbered tokens of many texts one after the other, and where each text ends."""
+
+def _sequence(texts: list, number: BoundedMemo, nothing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbered tokens of many texts, the token after each (``nothing`` at the end), and where each text ends."""
     words: list[bytes] = []
     ends = []
     for text in texts:
         words += words_of(text)
         words.append(END)
         ends.append(len(words))
-    return np.fromiter(map(number.__getitem__, words), np.int64, len(words)), np.array(ends)
+    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    following = np.append(ids[1:], nothing)
+    following[np.array(ends) - 1] = nothing  # no pair goes from one text to the next
+    return ids, following, np.array(ends)
+
+
+def _neighbours(ids: np.ndarray, following: np.ndarray, nothing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word that is not frequent with what follows it, and with a frequent word before it; and the places of both.
+
+    A neighbour is a word's number or key, or ``nothing``; numbers of words before it start after ``nothing``.
+    """
+    after, before = np.flatnonzero(ids < 0), np.flatnonzero((ids >= 0) & (following < 0))
+    return (np.append(ids[after], following[before]), np.append(following[after], ids[before] + nothing + 1),
+            np.append(after, before))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -144,112 +172,158 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows of some integer columns, and how often each occurs.
-
-    Rows are sorted by a hash. Where two rows share one, a row can be returned
-    in several parts, whose counts add up.
-    """
-    mixed = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        mixed = (mixed ^ column.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    order = np.argsort(mixed)
+def _add_up(counts: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows of some integer columns, rising, and the sums of their counts."""
+    order = np.lexsort(columns[::-1])
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     first = np.flatnonzero(new)
-    return *(c[first] for c in columns), np.diff(first, append=len(order))
+    return *(c[first] for c in columns), np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _count_pairs(texts: DataFrame, sent) -> DataFrame:
-    """How often each word follows another, in parts that add up.
+    """How often each word follows another, in packed parts that add up.
 
-    Pairs of frequent words are packed (``bucket``, ``arcs``, ``counts``), others
-    are rows (``first``, ``second``: numbers or keys, ``n``).
+    Pairs of frequent words are ``arcs``; other words are ``arcs`` with ``neighbours``.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("arcs", pa.binary()), ("counts", pa.binary()),
-                        ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64())])
+    schema = pa.schema([("bucket", pa.int32()), ("arcs", pa.binary()), ("neighbours", pa.binary()),
+                        ("counts", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = sent.value.number()
+        number, nothing = sent.value.number(), len(sent.value.keys)
         parts, held = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
-                ids, ends = _sequence(batch.column(0).slice(at, 2048).to_pylist(), number)
-                inside = np.ones(len(ids) - 1, bool)
-                inside[ends[:-1] - 1] = False  # no pair goes from one text to the next
-                parts.append((ids[:-1][inside], ids[1:][inside]))
+                ids, following, _ = _sequence(batch.column(0).slice(at, 2048).to_pylist(), number, nothing)
+                parts.append((ids, following))
                 held += len(ids)
                 if held > 1_500_000:
-                    yield from flush(parts)
+                    yield flush(parts)
                     parts, held = [], 0
         if parts:
-            yield from flush(parts)
+            yield flush(parts)
 
-    def flush(parts: list) -> Iterator[pa.RecordBatch]:
-        first, second = map(np.concatenate, zip(*parts, strict=True))
-        near = (first >= 0) & (second >= 0)
-        arcs, counts = np.unique(first[near] * len(sent.value.keys) + second[near], return_counts=True)
-        for bucket, own, n in sent.value.deal(arcs, counts):
-            yield pa.RecordBatch.from_pylist(
-                [{"bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "counts": pack(n)}], schema=schema)
-        found = _counted(first[~near], second[~near])
-        for at in range(0, len(found[0]), 100_000):
-            rows = [pa.array(c[at:at + 100_000]) for c in found]
-            none = [pa.nulls(len(rows[0]), t) for t in schema.types[:3]]
-            yield pa.RecordBatch.from_arrays([*none, *rows], schema=schema)
+    def flush(parts: list) -> pa.RecordBatch:
+        ids, following = map(np.concatenate, zip(*parts, strict=True))
+        model, nothing = sent.value, len(sent.value.keys)
+        near = (ids >= 0) & (following >= 0) & (following < nothing)
+        arcs, counts = np.unique(ids[near] * nothing + following[near], return_counts=True)
+        rows = [{"bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "counts": pack(n)}
+                for bucket, own, n in model.deal(arcs, counts)]
+        words, neighbours, places = _neighbours(ids, following, nothing)
+        rows += [{"bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "neighbours": pack(beside),
+                  "counts": pack(n)}
+                 for bucket, own, beside, n in model.deal_rare(*_add_up(np.ones_like(places), words, neighbours))]
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return map_batches(texts, run, "bucket int, arcs binary, counts binary, first long, second long, n long")
+    return map_batches(texts, run, "bucket int, arcs binary, neighbours binary, counts binary")
 
 
 def _merge_pairs(parts: DataFrame, sent, most_arcs: int) -> DataFrame:
-    """One row for each bucket: its arcs and counts, the most frequent of them, and each word's followers."""
+    """One row for each bucket: its arcs and counts.
+
+    For pairs of frequent words also the most frequent of them, and each word's followers.
+    """
+    names = ["arcs", "neighbours", "counts", "top", "top_counts", "firsts", "followers"]
+    schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in names)])
 
     def merge(part: pa.Table) -> pa.Table:
         arcs = np.concatenate([np.cumsum(unpack(a)) for a in part["arcs"].to_pylist()])
         counts = np.concatenate([unpack(c) for c in part["counts"].to_pylist()])
-        order = np.argsort(arcs, kind="stable")
-        arcs, counts = arcs[order], counts[order]
-        start = np.flatnonzero(np.diff(arcs, prepend=-1))
-        arcs, counts = arcs[start], np.add.reduceat(counts, start)
-        top = np.sort(np.argsort(-counts, kind="stable")[:-(-most_arcs // sent.value.buckets)])
-        firsts, followers = np.unique(arcs // len(sent.value.keys), return_counts=True)
-        columns = {"arcs": np.diff(arcs, prepend=0), "counts": counts, "top": arcs[top], "top_counts": counts[top],
-                   "firsts": firsts, "followers": followers}
-        return pa.table({"bucket": part["bucket"][:1], **{k: [pack(v)] for k, v in columns.items()}})
+        if part["neighbours"].null_count:
+            arcs, counts = _add_up(counts, arcs)
+            top = np.sort(np.argsort(-counts, kind="stable")[:-(-most_arcs // sent.value.buckets)])
+            firsts, followers = np.unique(arcs // len(sent.value.keys), return_counts=True)
+            columns = {"top": arcs[top], "top_counts": counts[top], "firsts": firsts, "followers": followers}
+        else:
+            neighbours = np.concatenate([unpack(n) for n in part["neighbours"].to_pylist()])
+            arcs, neighbours, counts = _add_up(counts, arcs, neighbours)
+            columns = {"neighbours": neighbours}
+        columns |= {"arcs": np.diff(arcs, prepend=0), "counts": counts}
+        return pa.Table.from_pylist(
+            [{"bucket": part["bucket"][0].as_py()} | {k: pack(v) for k, v in columns.items()}], schema=schema)
+
+    return parts.groupBy("bucket").applyInArrow(merge, "bucket int, " + ", ".join(f"{name} binary" for name in names))
+
+
+class RareWords:
+    """The words of one bucket that are not frequent, by rising key; a last one stands for all unseen words."""
+
+    def __init__(self, rows: list[dict], nothing: int):
+        none = np.zeros(0, np.int64)
+        self.nothing = nothing
+        words, self.neighbours, self.counts = (
+            (np.cumsum(unpack(rows[0]["arcs"])), unpack(rows[0]["neighbours"]), unpack(rows[0]["counts"]))
+            if rows else (none, none, none))
+        start = np.flatnonzero(np.diff(words, prepend=0))
+        after = self.neighbours <= nothing
+        self.word = np.repeat(np.arange(len(start)), np.diff(start, append=len(words)))
+        """The place of the word in ``keys``, for each neighbour."""
+        self.keys = np.append(words[start], 0)
+        self.count = np.bincount(self.word, self.counts * after, len(self.keys))
+        self.followers = np.bincount(self.word, after & (self.neighbours != nothing), len(self.keys))
+
+    def ways(self, model: Automaton) -> np.ndarray:
+        """Log probability of each word at the root, with the weight of its own failure arc."""
+        share = np.where(self.followers > 0, model.pair_discount * self.followers / self.count.clip(1), 1.0)
+        ways = np.log10((self.count - model.discount).clip(1e-9) / max(1, model.tokens)) + np.log10(share)
+        ways[-1] = model.unseen()
+        return ways
+
+    def arcs(self, model: Automaton) -> tuple[np.ndarray, np.ndarray]:
+        """Arcs from and to frequent words (place of the word * width + neighbour), rising, and what each adds."""
+        known = (self.neighbours >= 0) & (self.neighbours != self.nothing)
+        word, beside, n = self.word[known], self.neighbours[known], self.counts[known]
+        follows = beside < self.nothing
+        other = np.where(follows, beside, beside - self.nothing - 1)
+        followers = np.where(follows, self.followers[word], model.followers[other])
+        root = np.where(follows, model.root()[other], (self.count[word] - model.discount) / max(1, model.tokens))
+        gains = np.log10(1 + (n - model.pair_discount) / (model.pair_discount * followers * root))
+        return np.append(word * self.width + beside, LAST), np.append(gains, 0.0)
+
+    @property
+    def width(self) -> int:
+        return 2 * self.nothing + 2
+
+
+def _followers_of_frequent(packed: DataFrame, nothing: int) -> DataFrame:
+    """How many words that are not frequent follow each frequent one: ``first``, ``followers``."""
 
-    return parts.groupBy("bucket").applyInArrow(
-        merge, "bucket int, arcs binary, counts binary, top binary, top_counts binary, firsts binary, followers binary")
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                beside = unpack(data)
+                first, n = np.unique(beside[beside > nothing] - nothing - 1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(n)], ["first", "followers"])
 
+    return map_batches(packed.select("neighbours"), run, "first long, followers long").groupBy("first").agg(
+        F.sum("followers").alias("followers"))
 
-def _meet(pairs: DataFrame, column: str, words: DataFrame, value: str) -> DataFrame:
-    """Join pairs with the ``value`` of words that are not frequent; pairs of frequent words have theirs."""
-    numbered = F.col(column) >= 0
-    return pairs.where(numbered).unionByName(
-        pairs.where(~numbered).drop(value).join(words.select(F.col("word").alias(column), value), column))
 
+def _arcs_between_rare(packed: DataFrame, nothing: int, pair_discount: float) -> DataFrame:
+    """Arcs between two words that are not frequent: ``first``, ``second``, and ``share``.
 
-def _with_frequent(pairs: DataFrame, sent) -> DataFrame:
-    """Pairs with the ``followers`` of the first word and the ``count`` of the second, where these are frequent."""
+    That is the arc's part of the probability, divided by the weight of the failure arc.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
         for batch in batches:
-            columns = list(batch.columns)
-            for at, values in ((0, model.followers), (1, model.counts)):
-                ids = batch.column(at).to_numpy()
-                rare = ids < 0
-                columns.append(pa.array(values[np.where(rare, 0, ids)] if len(values) else ids, mask=rare))
-            yield pa.RecordBatch.from_arrays(columns, ["first", "second", "n", "followers", "count"])
+            for row in batch.to_pylist():
+                own = RareWords([row], nothing)
+                both = np.flatnonzero(own.neighbours < 0)
+                word = own.word[both]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.keys[word]), pa.array(own.neighbours[both]),
+                     pa.array((own.counts[both] - pair_discount) / (pair_discount * own.followers[word]))],
+                    ["first", "second", "share"])
 
-    return map_batches(pairs.select("first", "second", "n"), run,
-                       "first long, second long, n long, followers long, count long")
+    return map_batches(packed.select("arcs", "neighbours", "counts"), run, "first long, second long, share double")
 
 
 @dataclass
 class Arcs:
-    """All arcs: ``packed`` between frequent words by bucket, and ``others``, with the words that are not frequent."""
+    """All arcs: ``packed`` by bucket, and ``others``, those between two words that are not frequent."""
 
     packed: DataFrame
     others: DataFrame
@@ -259,8 +333,8 @@ def fit_language_model(texts: DataFrame, frequent: int = 400_000, most_arcs: int
                        pair_discount: float = 0.75) -> tuple[Automaton, Arcs]:
     """Count the words and word pairs of all texts (one column) and build the automaton.
 
-    Returns what every task gets, and the tables of all arcs and of the other
-    words. ``frequent`` words and about ``most_arcs`` arcs go to every task;
+    Returns what every task gets, and the tables of all arcs, which hold the other
+    words too. ``frequent`` words and about ``most_arcs`` arcs go to every task;
     these two numbers change the speed only.
     """
     spark = texts.sparkSession
@@ -277,65 +351,77 @@ def fit_language_model(texts: DataFrame, frequent: int = 400_000, most_arcs: int
                       np.zeros(len(keys), np.int64), none, none.astype(float))
     sent = spark.sparkContext.broadcast(model)
     parts = reliable_checkpoint(_count_pairs(texts, sent), "word-pairs")
-    packed = reliable_checkpoint(_merge_pairs(parts.where("bucket is not null").select("bucket", "arcs", "counts"),
-                                              sent, most_arcs), "word-arcs")
-    rare = reliable_checkpoint(parts.where("bucket is null").groupBy("first", "second").agg(F.sum("n").alias("n")),
-                               "rare-pairs")
-    near = packed.select("top", "top_counts", "firsts", "followers").collect()
+    packed = reliable_checkpoint(_merge_pairs(parts, sent, most_arcs), "word-arcs")
+    near = packed.where("neighbours is null").select("top", "top_counts", "firsts", "followers").collect()
     for row in near:
         model.followers[unpack(row["firsts"])] += unpack(row["followers"])
-    states = rare.groupBy("first").agg(F.count("*").alias("followers"))
-    known = states.where("first >= 0").toArrow()
+    rare = packed.where("neighbours is not null")
+    known = _followers_of_frequent(rare, len(keys)).toArrow()
     model.followers[known["first"].to_numpy()] += known["followers"].to_numpy()
     if near:
         arcs, n = (np.concatenate([unpack(row[c]) for row in near]) for c in ("top", "top_counts"))
         order = np.argsort(arcs)
         model.arcs, model.gains = arcs[order], model.gain(arcs, n)[order]
 
-    last = (int(counts[-1]), int(keys[-1])) if len(keys) else (0, 0)
-    rest = (F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("word") > last[1]))
-    words = reliable_checkpoint(
-        table.where(rest).withColumnRenamed("n", "count")
-        .join(states.where("first < 0").withColumnRenamed("first", "word"), "word", "left")
-        .select("word", "count", "followers"), "rare-words")
-    root = (F.col("count") - F.lit(discount)) / F.lit(float(max(1, tokens)))
-    shared = F.lit(pair_discount) * F.col("followers")
-    arcs = _with_frequent(rare, spark.sparkContext.broadcast(model))
-    arcs = _meet(_meet(arcs, "second", words, "count"), "first", words, "followers").select(
-        "first", "second", F.lit(0).cast("long").alias("count"),
-        F.log10(1 + (F.col("n") - F.lit(pair_discount)) / (shared * root)).alias("value"))
-    alone = words.select(F.col("word").alias("first"), F.lit(int(ALONE)).alias("second"), "count",
-                         (F.log10(root) + F.coalesce(F.log10(shared / F.col("count")), F.lit(0.0))).alias("value"))
-    return model, Arcs(packed.select("bucket", "arcs", "counts"), reliable_checkpoint(arcs.unionByName(alone), "rare-arcs"))
-
-
-def _arc_gains(asked: DataFrame, packed: DataFrame, sent) -> DataFrame:
-    """What the arcs between frequent words add to each text: ``row``, ``gain``."""
-
-    def look_up(arcs: pa.Table, asked: pa.Table) -> pa.Table:
+    root = (F.col("n") - F.lit(discount)) / F.lit(float(max(1, tokens)))
+    others = _arcs_between_rare(rare, len(keys), pair_discount).join(
+        table.withColumnRenamed("word", "second"), "second").select(
+        "first", "second", F.log10(1 + F.col("share") / root).alias("score"))
+    return model, Arcs(packed.select("bucket", "arcs", "neighbours", "counts"),
+                       reliable_checkpoint(others, "rare-arcs"))
+
+
+def _look_up(asked: DataFrame, packed: DataFrame, sent) -> DataFrame:
+    """What the words and arcs in the buckets add to each text: ``row``, ``score``, ``base``, ``known``."""
+    schema = pa.schema([("start", pa.int64()), ("texts", pa.binary()), ("sums", pa.binary())])
+
+    def frequent(rows: list[dict], asked: pa.Table) -> Iterator[tuple]:
+        model = sent.value
+        arcs = np.cumsum(unpack(rows[0]["arcs"])) if rows else np.zeros(0, np.int64)
+        gains = np.append(model.gain(arcs, unpack(rows[0]["counts"])) if rows else arcs, 0.0)
+        arcs = np.append(arcs, LAST)
+        for part in asked.to_pylist():
+            wanted = np.cumsum(unpack(part["arcs"]))
+            place = np.searchsorted(arcs, wanted)
+            hit = arcs[place] == wanted
+            yield part["start"], unpack(part["texts"])[hit], gains[place[hit]]
+
+    def rare(rows: list[dict], asked: pa.Table) -> Iterator[tuple]:
+        own = RareWords(rows, len(sent.value.keys))
+        ways, plain, (arcs, gains) = own.ways(sent.value), np.log10(own.count + 1.0), own.arcs(sent.value)
+        for part in asked.to_pylist():
+            wanted, beside = np.cumsum(unpack(part["arcs"])), unpack(part["neighbours"])
+            word = np.searchsorted(own.keys, wanted)
+            word[own.keys[word] != wanted] = len(own.keys) - 1
+            arc = word * own.width + beside
+            place = np.searchsorted(arcs, arc)
+            itself = beside <= own.nothing  # each word is asked for once with what follows it
+            yield (part["start"], unpack(part["texts"]),
+                   np.where(arcs[place] == arc, gains[place], 0.0) + itself * ways[word],
+                   itself * plain[word], itself & (word < len(own.keys) - 1))
+
+    def look_up(packed: pa.Table, asked: pa.Table) -> pa.Table:
         out = []
-        if arcs.num_rows and asked.num_rows:
-            known = np.cumsum(unpack(arcs["arcs"][0].as_py()))
-            gains = sent.value.gain(known, unpack(arcs["counts"][0].as_py()))
-            for part in asked.to_pylist():
-                wanted = np.cumsum(unpack(part["arcs"]))
-                place = np.searchsorted(known, wanted).clip(0, len(known) - 1)
-                hit = known[place] == wanted
-                sums = np.bincount(unpack(part["texts"])[hit], gains[place[hit]])
-                texts = np.flatnonzero(sums)
-                out.append({"start": part["start"], "texts": pack(texts), "gains": sums[texts].tobytes()})
-        return pa.Table.from_pylist(out, schema=pa.schema([("start", pa.int64()), ("texts", pa.binary()),
-                                                           ("gains", pa.binary())]))
+        if asked.num_rows:
+            find = frequent if asked["neighbours"].null_count else rare
+            for start, texts, *values in find(packed.to_pylist(), asked):
+                if len(own := np.flatnonzero(np.bincount(texts))):
+                    sums = np.array([np.bincount(texts, v)[own] for v in values])
+                    out.append({"start": start, "texts": pack(own), "sums": sums.tobytes()})
+        return pa.Table.from_pylist(out, schema=schema)
 
     def add_up(parts: pa.Table) -> pa.Table:
         texts = [unpack(t) for t in parts["texts"].to_pylist()]
-        sums = np.bincount(np.concatenate(texts), np.concatenate(
-            [np.frombuffer(g, np.float64) for g in parts["gains"].to_pylist()]))
-        return pa.table({"row": np.arange(len(sums)) + parts["start"][0].as_py(), "gain": sums.astype(np.float64)})
+        total = np.zeros((3, max(int(own[-1]) + 1 for own in texts)))
+        for own, data in zip(texts, parts["sums"].to_pylist(), strict=True):
+            sums = np.frombuffer(data).reshape(-1, len(own))
+            total[:len(sums), own] += sums
+        return pa.table({"row": np.arange(total.shape[1]) + parts["start"][0].as_py(), "score": total[0],
+                         "base": total[1], "known": total[2].astype(np.int64)})
 
     found = packed.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(
-        look_up, "start long, texts binary, gains binary")
-    return found.groupBy("start").applyInArrow(add_up, "row long, gain double")
+        look_up, "start long, texts binary, sums binary")
+    return found.groupBy("start").applyInArrow(add_up, "row long, score double, base double, known long")
 
 
 def score_texts(df: DataFrame, model: Automaton, table: Arcs, id_column: str = "doc_id",
@@ -350,92 +436,80 @@ def score_texts(df: DataFrame, model: Automaton, table: Arcs, id_column: str = "
     """
     kind = dict(df.dtypes)[id_column]
     id_type = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
-    own = pa.struct([("id", id_type), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                     ("score", pa.float64())])
-    schema = pa.schema([("row", pa.int64()), ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64()),
-                        ("own", own), ("bucket", pa.int32()), ("arcs", pa.binary()), ("texts", pa.binary())])
+    schema = pa.schema([
+        ("row", pa.int64()), ("id", id_type), ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
+        ("score", pa.float64()), ("first", pa.int64()), ("second", pa.int64()), ("bucket", pa.int32()),
+        ("arcs", pa.binary()), ("neighbours", pa.binary()), ("texts", pa.binary())])
     sent = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = sent.value
-        number, arcs = automaton.number(), automaton.arcs
+        number, nothing = automaton.number(), len(automaton.keys)
+        arcs, gains = np.append(automaton.arcs, LAST), np.append(automaton.gains, 0.0)
         way, plain = np.log10(automaton.root()) + automaton.failure(), np.log10(automaton.counts + 1.0)
         start = row = TaskContext.get().partitionId() << 40
-        far, held = [], 0
+        far, rare, held = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                ids, ends = _sequence(part.column(1).to_pylist(), number)
+                ids, following, ends = _sequence(part.column(1).to_pylist(), number, nothing)
                 text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
                 known = ids >= 0
                 score, base = np.zeros(len(ids)), np.zeros(len(ids))
                 score[known], base[known] = way[ids[known]], plain[ids[known]]
-                asked = np.append(np.ones(len(ids) - 1, bool), False)
-                asked[ends - 1] = False  # a text starts at the root
-                near = np.flatnonzero(asked[:-1] & known[:-1] & known[1:])
-                asked[near] = False
-                arc = ids[near] * len(way) + ids[near + 1]
-                if len(arcs):
-                    place = np.searchsorted(arcs, arc).clip(0, len(arcs) - 1)
-                    hit = arcs[place] == arc
-                    score[near[hit]] += automaton.gains[place[hit]]
-                    near, arc = near[~hit], arc[~hit]
-                far.append((arc, text[near] + row - start))
-                held += len(arc)
-                sums = [np.bincount(text, x, len(ends)) for x in (known, base, score)]
+                near = np.flatnonzero(known & (following >= 0) & (following < nothing))
+                arc = ids[near] * nothing + following[near]
+                place = np.searchsorted(arcs, arc)
+                hit = arcs[place] == arc
+                score[near[hit]] += gains[place[hit]]
+                far.append((arc[~hit], text[near[~hit]] + row - start))
+                words, neighbours, places = _neighbours(ids, following, nothing)
+                # an arc to another word that is not frequent is a row of its own
+                rare.append((words, np.where(neighbours < 0, nothing, neighbours), text[places] + row - start))
+                held += len(far[-1][0]) + len(words)
                 rows = row + np.arange(len(ends))
                 row += len(ends)
-                # a text's own row has a number no rare word has, so that it joins with nothing
-                yield rest([
-                    pa.array(rows), pa.array(rows), pa.array(np.full(len(ends), ALONE)),
-                    pa.array(np.zeros(len(ends), np.int64)),
-                    pa.StructArray.from_arrays([
-                        part.column(0).cast(id_type), pa.array(np.diff(ends, prepend=0)),
-                        pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                        fields=list(own))])
-                pair, rare = np.flatnonzero(asked), np.flatnonzero(~known)
-                of, first, second, n = _counted(
-                    text[np.append(pair, rare)], ids[np.append(pair, rare)],
-                    np.append(ids[pair + 1], np.full(len(rare), ALONE)))
-                yield rest([pa.array(rows[of]), pa.array(first), pa.array(second), pa.array(n)])
+                sums = [np.bincount(text, x, len(ends)) for x in (known, base, score)]
+                yield batch_of(row=rows, id=part.column(0).cast(id_type), tokens=np.diff(ends, prepend=0),
+                               known=sums[0].astype(np.int64), base=sums[1], score=sums[2])
+                both = np.flatnonzero(~known & (following < 0))
+                yield batch_of(row=rows[text[both]], first=ids[both], second=following[both])
                 if held > 1_000_000:
-                    yield from flush(far, start)
-                    far, held, start = [], 0, row
+                    yield flush(far, rare, start)
+                    far, rare, held, start = [], [], 0, row
         if far:
-            yield from flush(far, start)
+            yield flush(far, rare, start)
 
-    def rest(columns: list) -> pa.RecordBatch:
-        none = [pa.nulls(len(columns[0]), t) for t in schema.types[len(columns):]]
-        return pa.RecordBatch.from_arrays([*columns, *none], schema=schema)
+    def batch_of(**columns) -> pa.RecordBatch:
+        none = {f.name: pa.nulls(len(columns["row"]), f.type) for f in schema}
+        return pa.RecordBatch.from_pydict(none | columns, schema=schema)
 
-    def flush(far: list, start: int) -> Iterator[pa.RecordBatch]:
+    def flush(far: list, rare: list, start: int) -> pa.RecordBatch:
         arcs, texts = map(np.concatenate, zip(*far, strict=True))
         order = np.argsort(arcs, kind="stable")
-        for bucket, own_arcs, own_texts in sent.value.deal(arcs[order], texts[order]):
-            yield pa.RecordBatch.from_pylist([{"row": start, "bucket": bucket, "texts": pack(own_texts),
-                                               "arcs": pack(np.diff(own_arcs, prepend=0))}], schema=schema)
-
-    # written, since a text's row number must be the same for both ways
+        rows = [{"row": start, "bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "texts": pack(of)}
+                for bucket, own, of in sent.value.deal(arcs[order], texts[order])]
+        words, neighbours, texts = map(np.concatenate, zip(*rare, strict=True))
+        order = np.argsort(words, kind="stable")
+        rows += [{"row": start, "bucket": bucket, "arcs": pack(np.diff(own, prepend=0)), "neighbours": pack(beside),
+                  "texts": pack(of)}
+                 for bucket, own, beside, of in sent.value.deal_rare(words[order], neighbours[order], texts[order])]
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    # written, since a text's row number must be the same for all ways
     parts = reliable_checkpoint(map_batches(
-        df.select(id_column, text_column), run, "row long, first long, second long, n long, "
-        f"own struct<id: {kind}, tokens: long, known: long, base: double, score: double>, "
-        "bucket int, arcs binary, texts binary"), "text-parts")
-    gains = _arc_gains(parts.where("bucket is not null").select(F.col("row").alias("start"), "bucket", "arcs", "texts"),
-                       table.packed, sent)
-    n, count, word = F.col("n"), F.col("count"), F.col("second") == F.lit(int(ALONE))
-    unseen = float(np.log10(max(model.discount * model.types, 1e-9) / max(1, model.tokens)))
-    looked_up = parts.where("bucket is null").select("row", "first", "second", "n", "own").join(
-        table.others, ["first", "second"], "left")
+        df.select(id_column, text_column), run, f"row long, id {kind}, tokens long, known long, base double, "
+        "score double, first long, second long, bucket int, arcs binary, neighbours binary, texts binary"),
+        "text-parts")
+    asked = parts.where("bucket is not null").select(
+        F.col("row").alias("start"), "bucket", "arcs", "neighbours", "texts")
+    between = parts.where("first is not null").select("row", "first", "second").join(table.others, ["first", "second"])
     return (
-        looked_up.unionByName(gains.select("row", F.lit(1).cast("long").alias("n"), F.col("gain").alias("value")),
-                              allowMissingColumns=True)
-        .groupBy("row").agg(
-            F.max("own.id").alias("id"), F.sum("own.tokens").alias("n_tokens"),
-            (F.sum("own.known") + F.sum(F.when(word & count.isNotNull(), n).otherwise(0))).alias("n_known"),
-            (F.sum("own.base") + F.sum(F.when(word, n * F.log10(F.coalesce(count, F.lit(0)) + 1.0))
-                                       .otherwise(0.0))).alias("base"),
-            (F.sum("own.score") + F.sum(n * F.coalesce("value", F.when(word, unseen).otherwise(0.0))))
-            .alias("score"))
+        parts.where("tokens is not null").select("row", "id", "tokens", "known", "base", "score")
+        .unionByName(_look_up(asked, table.packed, sent), allowMissingColumns=True)
+        .unionByName(between.select("row", "score"), allowMissingColumns=True)
+        .groupBy("row").agg(F.max("id").alias("id"), F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+                            F.sum("base").alias("base"), F.sum("score").alias("score"))
         .select(F.col("id").alias(id_column), "n_tokens", "n_known",
                 F.lit(model.tokens).cast("long").alias("train_tokens"),
                 (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.types + 1))))
